@@ -1,0 +1,13 @@
+-- The twenty dates with the largest change against the previous date with trips.
+WITH daily AS (
+  SELECT pickup_date, COUNT(*) AS trips FROM clean_trips GROUP BY pickup_date
+), changes AS (
+  SELECT pickup_date, trips, LAG(trips) OVER (ORDER BY pickup_date) AS prev_day_trips
+  FROM daily
+), rated AS (
+  SELECT *, CAST(trips - prev_day_trips AS DOUBLE) / prev_day_trips AS change FROM changes
+)
+SELECT pickup_date, trips, prev_day_trips, round(100.0::DOUBLE * change * 10.0) / 10.0 AS pct_change
+FROM rated
+ORDER BY abs(change) DESC NULLS LAST, pickup_date
+LIMIT 20

@@ -1,0 +1,9 @@
+-- Clean trips and NULL counts of six columns.
+SELECT COUNT(*) AS rows_total,
+       COUNT(*) FILTER (WHERE pickup_borough IS NULL) AS null_pickup_borough,
+       COUNT(*) FILTER (WHERE dropoff_borough IS NULL) AS null_dropoff_borough,
+       COUNT(*) FILTER (WHERE trip_distance IS NULL) AS null_distance,
+       COUNT(*) FILTER (WHERE fare_amount IS NULL) AS null_fare,
+       COUNT(*) FILTER (WHERE dropoff_datetime IS NULL) AS null_dropoff_ts,
+       COUNT(*) FILTER (WHERE tip_rate IS NULL) AS null_tip_rate
+FROM clean_trips

@@ -1,0 +1,7 @@
+-- Clean trips lacking distance or fare, per type.
+SELECT trip_type,
+       COUNT(*) FILTER (WHERE trip_distance IS NULL) AS null_distance,
+       COUNT(*) FILTER (WHERE fare_amount IS NULL) AS null_fare
+FROM clean_trips
+GROUP BY trip_type
+ORDER BY trip_type

@@ -1,0 +1,10 @@
+-- Tipping on metered card trips per type.
+SELECT trip_type,
+       round(AVG(tip_amount) * 100.0) / 100.0 AS avg_tip,
+       round(100.0::DOUBLE * AVG(tip_rate) * 100.0) / 100.0 AS avg_tip_pct_of_fare,
+       COUNT(*) FILTER (WHERE tip_amount > 0) AS trips_with_tip,
+       COUNT(*) AS card_trips
+FROM clean_trips
+WHERE trip_type IN ('yellow', 'green') AND payment_type = 1
+GROUP BY trip_type
+ORDER BY trip_type

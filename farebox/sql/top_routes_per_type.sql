@@ -1,0 +1,12 @@
+-- The ten most common routes within each metered type.
+WITH counted AS (
+  SELECT trip_type, pickup_zone, dropoff_zone, COUNT(*) AS trip_count
+  FROM clean_trips
+  WHERE trip_type IN ('yellow', 'green') AND pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
+  GROUP BY trip_type, pickup_zone, dropoff_zone
+), ranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY trip_type
+                                    ORDER BY trip_count DESC, pickup_zone, dropoff_zone) AS INTEGER) AS rn
+  FROM counted
+)
+SELECT * FROM ranked WHERE rn <= 10 ORDER BY trip_type, trip_count DESC, rn

@@ -1,0 +1,14 @@
+-- Metered trips per type: exact lower medians and rounded means.
+SELECT trip_type, COUNT(*) AS trips,
+       quantile_disc(trip_distance, 0.5) AS median_distance_mi,
+       round(AVG(CASE WHEN trip_distance <= 100 THEN trip_distance END) * 100.0) / 100.0 AS mean_distance_mi_capped,
+       round(AVG(trip_distance) * 100.0) / 100.0 AS mean_distance_mi_raw,
+       quantile_disc(trip_duration_min, 0.5) AS median_duration_min,
+       round(AVG(trip_duration_min) * 10.0) / 10.0 AS mean_duration_min_raw,
+       quantile_disc(fare_amount, 0.5) AS median_fare,
+       round(AVG(fare_amount) * 100.0) / 100.0 AS mean_fare,
+       round(AVG(total_amount) * 100.0) / 100.0 AS mean_total
+FROM clean_trips
+WHERE trip_type IN ('yellow', 'green')
+GROUP BY trip_type
+ORDER BY trip_type
