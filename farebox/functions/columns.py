@@ -64,9 +64,12 @@ def count_where(cond: Column) -> Column:
 
 
 def weekday_name(dayofweek: str | Column) -> Column:
-    """Weekday name for a 1 (Sunday) .. 7 (Saturday) day number."""
-    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, col_of(dayofweek).cast("int"))
+    """Weekday name for a 1 (Sunday) .. 7 (Saturday) day number; NULL for NULL."""
+    day = col_of(dayofweek)
+    name = F.when(day == 1, F.lit(WEEKDAY_NAMES[0]))
+    for number, text in enumerate(WEEKDAY_NAMES[1:], start=2):
+        name = name.when(day == number, F.lit(text))
+    return name
 
 
 def share_pct(count: str | Column, total: str | Column, digits: int = 2) -> Column:

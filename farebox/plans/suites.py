@@ -21,7 +21,7 @@ from farebox.operators import quality as Q
 from farebox.operators.cleaning import DAY_SECONDS, clean_trips
 from farebox.operators.enrich import enrich
 from farebox.plans.build import unified
-from farebox.schemas import ANALYTICAL_NAMES
+from farebox.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_NAMES, struct_of
 from farebox.sources.feeds import TripSources
 from farebox.sources.tables import PARTITION_COLUMN, read_analytics, replace_dates
 
@@ -133,19 +133,28 @@ def refresh_month_partitions(
 
 
 def _empty_dates(spark, path: str, dates: list[dt.date]) -> None:
-    """Replace the stored partitions of ``dates`` with empty ones via static partition overwrite."""
+    """Replace the stored partitions of ``dates`` with empty ones via static partition overwrite.
+
+    The stored folder is registered for the duration as an external, date-
+    partitioned catalog table; dropping that table afterwards leaves the data.
+    """
     name = f"farebox_refresh_{uuid.uuid4().hex[:12]}"
     cols = [c for c in ANALYTICAL_NAMES if c != PARTITION_COLUMN]
-    stored = read_analytics(spark, path)
-    spark.catalog.createTable(name, path=path, source="parquet", schema=stored.schema)
+    ddl = ", ".join(f"`{n}` {t.simpleString()}" for n, t in ANALYTICAL_COLUMNS)
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'"
+    )
+    none = f"{name}_none"
+    spark.createDataFrame([], struct_of([c for c in ANALYTICAL_COLUMNS if c[0] != PARTITION_COLUMN])).createOrReplaceTempView(none)
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        stored.where(F.lit(False)).select(*cols).createOrReplaceTempView(f"{name}_none")
+        select_cols = ", ".join(f"`{c}`" for c in cols)
         for d in dates:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = DATE'{d.isoformat()}') "
-                f"SELECT {', '.join(cols)} FROM {name}_none"
+                f"SELECT {select_cols} FROM {none}"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(f"{name}_none")
+        spark.catalog.dropTempView(none)

@@ -49,6 +49,12 @@ def stream_files(
     return align_to_layout(reader.parquet(folder), layout)
 
 
+def table_file_pattern(file_name: str) -> str:
+    """Glob matching ``<table>.parquet`` and ``<table>-<part>.parquet`` for a table file name."""
+    stem = file_name[: -len(".parquet")] if file_name.endswith(".parquet") else file_name
+    return "{" + f"{stem}.parquet,{stem}-*.parquet" + "}"
+
+
 @dataclass(frozen=True)
 class TripStreams:
     """Streaming counterparts of the three feeds, plus the static zone lookup."""
@@ -60,11 +66,17 @@ class TripStreams:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> TripStreams:
-        """Stream the raw tables that land side by side in ``folder``."""
+        """Stream the raw tables that land side by side in ``folder``.
+
+        A table ``name`` may arrive as one file ``name.parquet`` or as many
+        files ``name-<part>.parquet`` (for example one per month).
+        """
         folder = folder.rstrip("/")
 
         def feed(names, layout):
-            parts = [stream_files(spark, folder, n, layout, max_files_per_trigger) for n in names]
+            parts = [
+                stream_files(spark, folder, table_file_pattern(n), layout, max_files_per_trigger) for n in names
+            ]
             out = parts[0]
             for p in parts[1:]:
                 out = out.unionByName(p)
