@@ -169,12 +169,7 @@ def trip_profile(t: DataFrame, cap_miles: float = 100.0, exact: bool = False) ->
         round_half_away(F.avg("total_amount"), 2).alias("mean_total"),
     )
     if exact:
-        for value, name in (
-            ("trip_distance", "median_distance_mi"),
-            ("trip_duration_min", "median_duration_min"),
-            ("fare_amount", "median_fare"),
-        ):
-            means = means.join(exact_lower_median(m, ["trip_type"], value, name), "trip_type", "left")
+        means = means.join(_exact_medians(m), "trip_type", "left")
     return means.select(
         "trip_type",
         "trips",
@@ -189,6 +184,29 @@ def trip_profile(t: DataFrame, cap_miles: float = 100.0, exact: bool = False) ->
     ).orderBy("trip_type")
 
 
+_MEDIANS = (
+    ("median_distance_mi", "trip_distance"),
+    ("median_duration_min", "trip_duration_min"),
+    ("median_fare", "fare_amount"),
+)
+
+
+def _exact_medians(m: DataFrame) -> DataFrame:
+    """trip_type and the three exact lower medians, computed in one pass.
+
+    Each trip yields one (metric, value) row per measure, so a single
+    distributed median over (trip_type, metric) serves all three.
+    """
+    stacked = m.select(
+        "trip_type",
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("metric"), F.col(c).alias("value")) for name, c in _MEDIANS])
+        ).alias("kv"),
+    ).select("trip_type", "kv.metric", "kv.value")
+    medians = exact_lower_median(stacked, ["trip_type", "metric"], "value", "median")
+    return medians.groupBy("trip_type").pivot("metric", [name for name, _ in _MEDIANS]).agg(F.first("median"))
+
+
 def trip_profile_exact(t: DataFrame, cap_miles: float = 100.0) -> DataFrame:
     """:func:`trip_profile` with exact lower medians."""
     return trip_profile(t, cap_miles, exact=True)

@@ -11,6 +11,7 @@ pruning and predicate pushdown.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -74,6 +75,30 @@ def list_files(spark: SparkSession, paths: str | Iterable[str]) -> list[str]:
     return files
 
 
+def _schema_groups(spark: SparkSession, paths: list[str]) -> dict[str, list[tuple[str, DataFrame]]]:
+    """Group paths by physical schema, reading each path's footers only once.
+
+    A path holding several files is checked with a merged-schema read (the
+    footers are read in parallel); only if its files disagree on a type is it
+    split file by file.
+    """
+    groups: dict[str, list[tuple[str, DataFrame]]] = {}
+    for p in paths:
+        df = spark.read.parquet(p)
+        files = df.inputFiles()
+        if len(files) <= 1:
+            groups.setdefault(df.schema.json(), []).append((p, df))
+            continue
+        try:
+            merged = spark.read.option("mergeSchema", "true").parquet(p)
+            groups.setdefault(merged.schema.json(), []).append((p, merged))
+        except Exception:  # the files of this path disagree on a column type
+            for f in sorted(files):
+                one = spark.read.parquet(f)
+                groups.setdefault(one.schema.json(), []).append((f, one))
+    return groups
+
+
 def read_drifted_files(
     spark: SparkSession, paths: str | Iterable[str], schema: T.StructType
 ) -> DataFrame:
@@ -82,13 +107,16 @@ def read_drifted_files(
     Files are grouped by their own footer schema; each group is one scan.
     Rows and duplicates are kept exactly; only types are aligned.
     """
-    files = list_files(spark, paths)
-    if not files:
+    groups = _schema_groups(spark, _as_list(paths))
+    if not groups:
         raise ValueError(f"no Parquet files under {paths!r}")
-    groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(spark.read.parquet(f).schema.json(), []).append(f)
-    parts = [align_to_layout(spark.read.parquet(*group), schema) for group in groups.values()]
+    parts = []
+    for physical, members in groups.items():
+        if len(members) == 1:
+            scan = members[0][1]
+        else:
+            scan = spark.read.schema(T.StructType.fromJson(json.loads(physical))).parquet(*[p for p, _ in members])
+        parts.append(align_to_layout(scan, schema))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
