@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Full English weekday names, indexed by Spark's dayofweek (1 Sunday .. 7 Saturday).
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -28,24 +27,28 @@ def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     return (col_of(end) - col_of(start)).cast("interval second").cast("bigint")
 
 
-def elapsed_minutes(start: str | Column, end: str | Column) -> Column:
-    """Whole minutes from ``start`` to ``end``, truncated toward zero."""
-    return (col_of(end) - col_of(start)).cast("interval minute").cast("bigint")
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
-def nan_to_null(c: str | Column) -> Column:
-    """Treat a floating NaN as missing."""
-    return F.nanvl(col_of(c), F.lit(None).cast(T.DoubleType()))
 
+def nan_to_null_sql(expr: str) -> str:
+    """SQL text: a floating NaN counts as missing."""
+    return f"nanvl({expr}, CAST(NULL AS DOUBLE))"
 
-def finite_to_long(c: str | Column) -> Column:
-    """Round a floating value half away from zero into a bigint.
+
+def finite_to_long_sql(expr: str) -> str:
+    """SQL text: round a double half away from zero into a bigint.
 
     NaN, infinities and values beyond the bigint range become NULL.
     """
-    x = col_of(c)
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-    return F.when(finite, F.round(x, 0).try_cast(T.LongType()))
+    return (
+        f"CASE WHEN isnan({expr}) OR abs({expr}) = CAST('Infinity' AS DOUBLE) THEN NULL "
+        f"ELSE try_cast(round({expr}, 0) AS BIGINT) END"
+    )
+
+
 
 
 def round_half_away(c: str | Column, digits: int) -> Column:

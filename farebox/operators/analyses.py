@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import count_where, round_half_away, share_pct, weekday_name
 from farebox.functions.stats import approx_median, exact_lower_median
 from farebox.schemas import METERED_TYPES
+from farebox.session import work_root
 
 
 def _whole() -> Window:
@@ -333,10 +334,12 @@ def day_drilldown(t: DataFrame, day: dt.date | str) -> DataFrame:
 def swing_day_drilldown(t: DataFrame) -> DataFrame:
     """:func:`day_drilldown` for the date :func:`daily_swings` ranks first.
 
-    One scan: trips are counted per (date, hour, type); the daily totals, the
-    swing ranking and the drilldown all come from that small aggregate.
+    One scan: trips are counted per (date, hour, type) and that small aggregate
+    (at most dates x 24 x types rows) is checkpointed to the shared checkpoint
+    folder; the daily totals, the swing ranking and the drilldown all read it.
     """
-    hourly = _count(t, "pickup_date", "pickup_hour", "trip_type")
+    work_root(t.sparkSession)
+    hourly = _count(t, "pickup_date", "pickup_hour", "trip_type").checkpoint(eager=True)
     daily = hourly.groupBy("pickup_date").agg(F.sum("trips").alias("trips"))
     top = (
         _daily_changes(daily)
@@ -345,7 +348,7 @@ def swing_day_drilldown(t: DataFrame) -> DataFrame:
         .select("pickup_date")
     )
     return (
-        hourly.join(top, "pickup_date", "left_semi")
+        hourly.join(F.broadcast(top), "pickup_date", "inner")
         .select("pickup_hour", "trip_type", "trips")
         .orderBy("pickup_hour", "trip_type")
     )

@@ -9,11 +9,10 @@ on the literal tag removes whole feeds from a plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from farebox.functions.columns import finite_to_long, nan_to_null
+from farebox.functions.columns import finite_to_long_sql, nan_to_null_sql, quote
 from farebox.schemas import (
     FHV_RENAMES,
     GREEN_ABSENT,
@@ -25,35 +24,36 @@ from farebox.schemas import (
 )
 
 
-def _typed(c: Column, src_type: T.DataType, dtype: T.DataType) -> Column:
-    """Align one feed column to its unified type; NaN counts as missing."""
+def _typed(ref: str, src_type: T.DataType, dtype: T.DataType) -> str:
+    """SQL text aligning one feed column to its unified type; NaN counts as missing."""
     if src_type == dtype:
-        out = c
+        out = ref
     elif isinstance(dtype, T.LongType) and isinstance(src_type, (T.FloatType, T.DoubleType, T.DecimalType)):
-        out = finite_to_long(c.cast(T.DoubleType()))
+        out = finite_to_long_sql(f"CAST({ref} AS DOUBLE)")
     else:
-        out = c.try_cast(dtype)
+        out = f"try_cast({ref} AS {dtype.simpleString()})"
     if isinstance(dtype, T.DoubleType):
-        out = nan_to_null(out)
+        out = nan_to_null_sql(out)
     return out
 
 
 def _conform(raw: DataFrame, tag: str, renames: dict[str, str], absent: set[str]) -> DataFrame:
+    """One projection, handed to Spark as a single list of SQL expressions."""
     by_lower = {f.name.lower(): f for f in raw.schema.fields}
-    cols: list[Column] = []
+    exprs: list[str] = []
     for name, dtype in UNIFIED_COLUMNS:
         if name == "trip_type":
-            cols.append(F.lit(tag).alias(name))
+            exprs.append(f"'{tag}' AS trip_type")
             continue
         if name in absent:
-            cols.append(F.lit(None).cast(dtype).alias(name))
+            exprs.append(f"CAST(NULL AS {dtype.simpleString()}) AS {quote(name)}")
             continue
         src_name = renames.get(name, name)
         src = by_lower.get(src_name.lower())
         if src is None:
             raise ValueError(f"{tag} feed lacks column {src_name!r}")
-        cols.append(_typed(F.col(f"`{src.name}`"), src.dataType, dtype).alias(name))
-    return raw.select(*cols)
+        exprs.append(f"{_typed(quote(src.name), src.dataType, dtype)} AS {quote(name)}")
+    return raw.selectExpr(*exprs)
 
 
 def conform_yellow(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import elapsed_seconds, weekday_name
+from farebox.functions.columns import elapsed_seconds, quote, weekday_name
 from farebox.schemas import ANALYTICAL_NAMES, UNIFIED_NAMES
 
 # Largest zone lookup (rows) that is shipped whole to every executor.
@@ -64,7 +64,8 @@ def add_zones(u: DataFrame, zones: DataFrame, broadcast: bool | None = None) ->
     out = u
     for side, key in _SIDES:
         out = _join_side(out, zones, side, key, broadcast)
-    return out.select(*u.columns, *[f"{side}_{part}" for side, _ in _SIDES for part in ("borough", "zone", "service_zone")])
+    added = [f"{side}_{part}" for side, _ in _SIDES for part in ("borough", "zone", "service_zone")]
+    return out.selectExpr(*[quote(c) for c in [*u.columns, *added]])
 
 
 def add_calendar(u: DataFrame) -> DataFrame:
@@ -102,5 +103,6 @@ def add_tip_rate(u: DataFrame) -> DataFrame:
 
 def enrich(u: DataFrame, zones: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """All derived columns, in analytical-table order (25 unified + 15 derived)."""
-    out = add_tip_rate(add_duration(add_calendar(add_zones(u.select(*UNIFIED_NAMES), zones, broadcast))))
-    return out.select(*ANALYTICAL_NAMES)
+    unified = u.selectExpr(*[quote(c) for c in UNIFIED_NAMES])
+    out = add_tip_rate(add_duration(add_calendar(add_zones(unified, zones, broadcast))))
+    return out.selectExpr(*[quote(c) for c in ANALYTICAL_NAMES])

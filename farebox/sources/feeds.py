@@ -15,11 +15,10 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from farebox.functions.columns import finite_to_long
+from farebox.functions.columns import finite_to_long_sql, quote
 from farebox.schemas import (
     FHV_SCHEMA,
     GREEN_SCHEMA,
@@ -48,32 +47,27 @@ def align_to_layout(df: DataFrame, target: T.StructType) -> DataFrame:
 
     A floating value bound for an integral column is rounded half away from
     zero (NaN and infinities become NULL); any other mismatch is a safe cast
-    that yields NULL on failure.  A missing column is an error.
+    that yields NULL on failure.  A missing column is an error.  The projection
+    is handed to Spark as one list of SQL expressions.
     """
     by_lower = {f.name.lower(): f for f in df.schema.fields}
-    out: list[Column] = []
+    exprs: list[str] = []
     for field in target.fields:
         src = by_lower.get(field.name.lower())
         if src is None:
             raise ValueError(f"column {field.name!r} is missing; found {[f.name for f in df.schema.fields]}")
-        c = F.col(f"`{src.name}`")
+        ref = quote(src.name)
+        type_name = field.dataType.simpleString()
         if src.dataType == field.dataType:
-            expr = c
+            expr = ref
         elif isinstance(field.dataType, _INTEGRAL) and isinstance(src.dataType, _FLOATING):
-            expr = finite_to_long(c.cast(T.DoubleType())).cast(field.dataType)
+            expr = f"CAST({finite_to_long_sql(f'CAST({ref} AS DOUBLE)')} AS {type_name})"
         else:
-            expr = c.try_cast(field.dataType)
-        out.append(expr.alias(field.name))
-    return df.select(*out)
+            expr = f"try_cast({ref} AS {type_name})"
+        exprs.append(f"{expr} AS {quote(field.name)}")
+    return df.selectExpr(*exprs)
 
 
-def list_files(spark: SparkSession, paths: str | Iterable[str]) -> list[str]:
-    """Expand files, folders and globs into the Parquet files they hold."""
-    files: list[str] = []
-    for p in _as_list(paths):
-        files.extend(sorted(spark.read.parquet(p).inputFiles()))
-    return files
-
 
 def _schema_groups(spark: SparkSession, paths: list[str]) -> dict[str, list[tuple[str, DataFrame]]]:
     """Group paths by physical schema, reading each path's footers only once.
