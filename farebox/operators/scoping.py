@@ -56,6 +56,16 @@ def top_routes_per_type(t: DataFrame, n: int = 10) -> DataFrame:
     return top_n_per_group(scoped, "trip_type", ("pickup_zone", "dropoff_zone"), n)
 
 
+def top_pickup_zones_per_borough(t: DataFrame, n: int = 5) -> DataFrame:
+    """pickup_borough, pickup_zone, trip_count, rn: the busiest pickup zones within each borough.
+
+    The per-group rule applied to geography: a small borough keeps its own top
+    zones instead of being crowded out by the busiest one.
+    """
+    scoped = scope_trips(t, located=("pickup_borough", "pickup_zone"))
+    return top_n_per_group(scoped, "pickup_borough", ("pickup_zone",), n)
+
+
 def list_trips(
     t: DataFrame,
     where: Column | str | None = None,

@@ -362,6 +362,10 @@ def swing_day_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return A.swing_day_drilldown(_clean(spark, folder))
 
 
+def top_pickup_zones_per_borough(spark: SparkSession, folder: str) -> DataFrame:
+    return S.top_pickup_zones_per_borough(_clean(spark, folder))
+
+
 def scope_trips(spark: SparkSession, folder: str) -> DataFrame:
     return S.scope_trips(_clean(spark, folder))
 
@@ -408,3 +412,8 @@ def replay_logged_replies(spark: SparkSession, folder: str) -> DataFrame:
     _, t = _stored(spark, folder)
     replies = read_replies(spark, _f(folder, REPLIES_FILE))
     return N.replay_logged_replies(spark, replies, t, fresh_folder(spark, "replay_outcomes"))
+
+
+def replay_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay every logged reply, then count the outcomes by status and screen reason."""
+    return N.replay_outcome_summary(replay_logged_replies(spark, folder))

@@ -1,0 +1,11 @@
+-- The five busiest pickup zones within each pickup borough.
+WITH counted AS (
+  SELECT pickup_borough, pickup_zone, COUNT(*) AS trip_count
+  FROM clean_trips
+  WHERE pickup_borough IS NOT NULL AND pickup_zone IS NOT NULL
+  GROUP BY pickup_borough, pickup_zone
+), ranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY pickup_borough ORDER BY trip_count DESC, pickup_zone) AS INTEGER) AS rn
+  FROM counted
+)
+SELECT * FROM ranked WHERE rn <= 5 ORDER BY pickup_borough, trip_count DESC, rn

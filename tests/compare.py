@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from pathlib import Path
 
 import duckdb
+import pytest
 
 RAW_TABLES = (
     "yellow_trips",
@@ -19,6 +21,14 @@ RAW_TABLES = (
 )
 
 
+def data_root() -> Path:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR (no default)."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01, sf0.1 and odd")
+    return Path(root)
+
+
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each raw table registered as a view under its name."""
     con = duckdb.connect()
