@@ -89,51 +89,63 @@ def read_drifted_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_yellow(spark: SparkSession, folder: str) -> DataFrame:
+    """The yellow feed (both physical layouts) in the 25-column unified schema, tagged yellow."""
     return U.conform_yellow(read_yellow(spark, [_f(folder, n) for n in YELLOW_FILES]))
 
 
 def conform_green(spark: SparkSession, folder: str) -> DataFrame:
+    """The green feed in the unified schema, tagged green; its own trip-type code is dropped."""
     return U.conform_green(_sources(spark, folder).green)
 
 
 def conform_fhv(spark: SparkSession, folder: str) -> DataFrame:
+    """The for-hire feed in the unified schema, tagged fhv; meter columns are NULL."""
     return U.conform_fhv(_sources(spark, folder).fhv)
 
 
 def unify_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """All raw trips of the three feeds in one 25-column bag; repeated rows stay."""
     return _unified(spark, folder)
 
 
 def keep_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified trips with a 2025 pickup."""
     return C.keep_in_year(_unified(spark, folder))
 
 
 def keep_valid_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified trips with both location ids; for-hire trips are exempt."""
     return C.keep_valid_locations(_unified(spark, folder))
 
 
 def keep_valid_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified trips with no dropoff time or a duration of 1 to 86,400 whole seconds."""
     return C.keep_valid_duration(_unified(spark, folder))
 
 
 def keep_valid_meter(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified trips with a plausible meter reading; for-hire trips are exempt."""
     return C.keep_valid_meter(_unified(spark, folder))
 
 
 def add_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified trips with pickup and dropoff borough, zone and service zone from the lookup."""
     sources = _sources(spark, folder)
     return E.add_zones(B.unified(sources), sources.zones)
 
 
 def add_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified trips with date, year, month, weekday, weekday name, hour and day type of the pickup."""
     return E.add_calendar(_unified(spark, folder))
 
 
 def add_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified trips with the duration in minutes."""
     return E.add_duration(_unified(spark, folder))
 
 
 def add_tip_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Unified trips with tip as a share of fare."""
     return E.add_tip_rate(_unified(spark, folder))
 
 
@@ -143,6 +155,7 @@ def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw source's columns with their types, in column order."""
     frames = {
         "yellow": spark.read.parquet(_f(folder, YELLOW_FILES[0])),
         "yellow_float": spark.read.parquet(_f(folder, YELLOW_FILES[1])),
@@ -154,6 +167,7 @@ def describe_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Five raw rows of the yellow feed, in any order."""
     return catalog.preview(spark.read.parquet(_f(folder, YELLOW_FILES[0])), 5)
 
 
@@ -230,38 +244,47 @@ def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 # --- audits and verification ----------------------------------------------------
 
 def audit_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, before cleaning: missing locations, missing or out-of-year pickups, negative and over-a-day durations."""
     return Q.audit_bad_rows(_unified(spark, folder))
 
 
 def audit_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per metered feed, before cleaning: non-positive or huge distances, negative fares, non-positive totals, zero passengers."""
     return Q.audit_meters(_unified(spark, folder))
 
 
 def audit_fhv(spark: SparkSession, folder: str) -> DataFrame:
+    """For-hire rows and how many lack a dropoff time or a dropoff location."""
     return Q.audit_fhv(_unified(spark, folder))
 
 
 def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole pre-cleaning audit, one row per feed."""
     return Q.data_quality_audit(_unified(spark, folder))
 
 
 def retention_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: raw rows, rows the cleaning keeps and drops, with shares."""
     return Q.retention_report(_unified(spark, folder))
 
 
 def report_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per type with each type's share."""
     return Q.report_row_counts(_clean(spark, folder))
 
 
 def report_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last pickup date of the clean trips and the number of months covered."""
     return Q.report_date_coverage(_clean(spark, folder))
 
 
 def report_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips and how many lack borough, distance, fare, dropoff time or tip rate."""
     return Q.report_nulls(_clean(spark, folder))
 
 
 def report_nulls_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips lacking distance or fare, per type."""
     return Q.report_nulls_by_type(_clean(spark, folder))
 
 
@@ -274,103 +297,128 @@ def post_build_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- analyses ----------------------------------------------------------------------
 
 def volume_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per type with percentage shares."""
     return A.volume_by_type(_clean(spark, folder))
 
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per pickup month and type."""
     return A.monthly_volume(_clean(spark, folder))
 
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per pickup date."""
     return A.daily_volume(_clean(spark, folder))
 
 
 def weekday_vs_weekend(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, days seen and average trips per day, weekdays against weekends."""
     return A.weekday_vs_weekend(_clean(spark, folder))
 
 
 def day_of_week_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per weekday, Sunday first."""
     return A.day_of_week_volume(_clean(spark, folder))
 
 
 def hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per hour of day."""
     return A.hourly_volume(_clean(spark, folder))
 
 
 def hourly_volume_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per hour of day, weekdays and weekends apart."""
     return A.hourly_volume_by_day_type(_clean(spark, folder))
 
 
 def borough_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips per pickup borough, busiest first."""
     return A.borough_volume(_clean(spark, folder))
 
 
 def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest pickup zones."""
     return A.top_pickup_zones(_clean(spark, folder))
 
 
 def top_dropoff_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest dropoff zones."""
     return A.top_dropoff_zones(_clean(spark, folder))
 
 
 def top_borough_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen busiest directed pickup-to-dropoff borough pairs."""
     return A.top_borough_pairs(_clean(spark, folder))
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common directed zone-to-zone routes, by zone name."""
     return A.top_routes(_clean(spark, folder))
 
 
 def top_routes_per_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most common routes within each metered trip type."""
     return S.top_routes_per_type(_clean(spark, folder))
 
 
 def trip_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per metered type: approximate medians and exact means of distance, duration and fare."""
     return A.trip_profile(_clean(spark, folder))
 
 
 def trip_profile_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per metered type: exact lower medians and means of distance, duration and fare."""
     return A.trip_profile_exact(_clean(spark, folder))
 
 
 def tip_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    """Tipping on metered card trips per type."""
     return A.tip_behavior(_clean(spark, folder))
 
 
 def fare_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Average fare per whole-mile distance bin, 0 to 30 miles."""
     return A.fare_by_distance(_clean(spark, folder))
 
 
 def borough_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup borough: trips of each type and in total."""
     return A.borough_mix(_clean(spark, folder))
 
 
 def daily_swings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty dates whose trip count changed most against the previous date with trips."""
     return A.daily_swings(_clean(spark, folder))
 
 
 def zone_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup zones whose dropoffs most outnumber their pickups."""
     sources = _sources(spark, folder)
     return A.zone_imbalance(B.clean_enriched(sources), sources.zones)
 
 
 def day_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips by hour and type on :data:`DRILLDOWN_DAY`."""
     return A.day_drilldown(_clean(spark, folder), DRILLDOWN_DAY)
 
 
 def swing_day_drilldown(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips by hour and type on the date with the largest day-over-day change."""
     return A.swing_day_drilldown(_clean(spark, folder))
 
 
 def top_pickup_zones_per_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest pickup zones within each pickup borough."""
     return S.top_pickup_zones_per_borough(_clean(spark, folder))
 
 
 def scope_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean trips in scope for a question (no scope set: all of them)."""
     return S.scope_trips(_clean(spark, folder))
 
 
 def list_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest metered trips (:data:`LISTING_FILTER`), at most 100 rows."""
     order = [F.col(c).asc() if ascending else F.col(c).desc() for c, ascending in LISTING_ORDER]
     return S.list_trips(_clean(spark, folder), LISTING_FILTER, order, 100)
 
@@ -390,14 +438,17 @@ def acceptance_questions(spark: SparkSession, folder: str) -> DataFrame:
 # --- ad-hoc SQL --------------------------------------------------------------------
 
 def parse_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged model reply split into SQL, explanation and whether the model declined."""
     return N.parse_replies(read_replies(spark, _f(folder, REPLIES_FILE)))
 
 
 def screen_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged statement's screen verdict and reason."""
     return N.screen_statements(read_statements(spark, _f(folder, STATEMENTS_FILE)))
 
 
 def screen_logged_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged reply parsed, with the screen's verdict on its SQL."""
     return N.screen_logged_replies(read_replies(spark, _f(folder, REPLIES_FILE)))
 
 
