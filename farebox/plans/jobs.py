@@ -39,6 +39,8 @@ from farebox.sources.feeds import (
     ZONE_FILE,
     TripSources,
     read_replies,
+    read_fhv,
+    read_green,
     read_statements,
     read_yellow,
 )
@@ -95,12 +97,12 @@ def conform_yellow(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_green(spark: SparkSession, folder: str) -> DataFrame:
     """The green feed in the unified schema, tagged green; its own trip-type code is dropped."""
-    return U.conform_green(_sources(spark, folder).green)
+    return U.conform_green(read_green(spark, [_f(folder, n) for n in GREEN_FILES]))
 
 
 def conform_fhv(spark: SparkSession, folder: str) -> DataFrame:
     """The for-hire feed in the unified schema, tagged fhv; meter columns are NULL."""
-    return U.conform_fhv(_sources(spark, folder).fhv)
+    return U.conform_fhv(read_fhv(spark, [_f(folder, n) for n in FHV_FILES]))
 
 
 def unify_trips(spark: SparkSession, folder: str) -> DataFrame:

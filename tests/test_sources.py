@@ -16,6 +16,7 @@ def _write(spark, rows, ddl, path):
 
 
 def test_drifted_months_read_as_one_table(spark, tmp_path):
+    # Two made-up monthly files: counts stored as bigint in one, as double in the other.
     ddl_long = "VendorID bigint, passenger_count bigint, RatecodeID bigint, trip_distance double"
     ddl_double = "VendorID bigint, passenger_count double, RatecodeID double, trip_distance double"
     _write(spark, [(1, 2, 1, 1.5), (1, 2, 1, 1.5)], ddl_long, tmp_path / "m01")
@@ -40,6 +41,7 @@ def test_drifted_months_read_as_one_table(spark, tmp_path):
 
 
 def test_zone_csv_declared_schema_and_failfast(spark, tmp_path):
+    # Zone rows made up for the test.
     good = tmp_path / "zones.csv"
     good.write_text('LocationID,Borough,Zone,service_zone\n1,Westport,Airfield,Airfield Zone\n264,Unknown,N/A,N/A\n265,,Outside Region,\n')
     rows = read_zones(spark, str(good)).collect()
