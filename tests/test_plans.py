@@ -40,3 +40,27 @@ def test_day_drilldown_prunes_stored_dates(spark, data_dir, tmp_path):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in text and "19060" in text or "2025-03-09" in text
+
+
+def test_zone_join_without_broadcast_matches_and_keeps_nulls_out_of_the_shuffle(spark, data_dir):
+    from compare import bag_diff
+    from farebox.operators.enrich import add_zones
+    from farebox.plans.build import unified
+
+    sources = TripSources.from_folder(spark, str(data_dir / "odd"))
+    u = unified(sources)
+    shuffled = add_zones(u, sources.zones, broadcast=False)
+    broadcast = add_zones(u, sources.zones, broadcast=True)
+    assert shuffled.columns == broadcast.columns
+    assert not bag_diff(shuffled.collect(), broadcast.collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = add_zones(u, sources.zones, broadcast=False)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Located rows go through the shuffle join; the NULL-id rows are a separate
+    # union branch, and the id filters reach the feeds' scans.
+    assert "SortMergeJoin" in text and text.startswith("Union")
+    assert "IsNotNull(PULocationID)" in text and "IsNull(PULocationID)" in text

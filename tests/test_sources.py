@@ -65,3 +65,15 @@ def test_describe_sources_lists_columns_in_order(spark, data_dir):
     differ = [n for (n, a), (_, b) in zip(y, f) if a != b]
     assert differ == ["passenger_count", "RatecodeID"]
     assert [r["ordinal_position"] for r in rows if r["src"] == "yellow"] == list(range(1, 21))
+
+
+def test_one_folder_with_drifted_files(spark, tmp_path):
+    # Made-up files in one folder: the same column stored as bigint and as double.
+    folder = tmp_path / "feed"
+    spark.createDataFrame([(1, 3)], "VendorID bigint, passenger_count bigint").coalesce(1).write.parquet(str(folder / "a"))
+    spark.createDataFrame([(2, 2.5)], "VendorID bigint, passenger_count double").coalesce(1).write.parquet(str(folder / "b"))
+    from pyspark.sql import types as T
+
+    target = T.StructType([T.StructField("VendorID", T.LongType()), T.StructField("passenger_count", T.LongType())])
+    rows = sorted(tuple(r) for r in read_drifted_files(spark, str(folder / "*"), target).collect())
+    assert rows == [(1, 3), (2, 3)]
