@@ -98,10 +98,22 @@ def start_trip_ingest(
     max_seconds: int = DAY_SECONDS,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_date: int | None = 4,
 ) -> StreamingQuery:
-    """Start the ingest query; returns the running query."""
+    """Start the ingest query; returns the running query.
+
+    Within each micro-batch the rows are shuffled by (pickup date, bucket),
+    the bucket being the reading task's index modulo ``files_per_date``, so a
+    batch writes at most that many files per date instead of one per reading
+    task and date, and a busy date is still spread over several writers.  The
+    bucket is deterministic, so a retried task sends its rows to the same
+    place.  ``None`` skips the shuffle.
+    """
     clean = clean_trips(unify_trips(streams.yellow, streams.green, streams.fhv), year, max_seconds)
     rows = enrich(clean, streams.zones).select(*ANALYTICAL_NAMES)
+    if files_per_date:
+        bucket = F.pmod(F.spark_partition_id(), F.lit(files_per_date))
+        rows = rows.repartition(F.col(PARTITION_COLUMN), bucket)
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
