@@ -226,3 +226,20 @@ def test_top_routes_per_type_keeps_small_type(spark):
 
     got = [(r["trip_type"], r["pickup_zone"], r["trip_count"], r["rn"]) for r in top_routes_per_type(t, n=1).collect()]
     assert got == [("green", "Harbor Point", 1, 1), ("yellow", "Elm Park", 5, 1)]
+
+
+def test_audits_respect_a_half_open_pickup_range(spark):
+    rows = [
+        {"tpep_pickup_datetime": T(2025, 2, 28, 23, 59, 59)},
+        {"tpep_pickup_datetime": T(2025, 3, 1), "PULocationID": None},
+        {"tpep_pickup_datetime": T(2025, 3, 31, 23, 59, 59), "trip_distance": 0.0},
+        {"tpep_pickup_datetime": T(2025, 4, 1)},
+        {"tpep_pickup_datetime": None, "tpep_dropoff_datetime": None},
+    ]
+    u, _ = build(spark, y=yellow(spark, *rows), f=fhv(spark, {"pickup_datetime": T(2025, 3, 15)}))
+    march = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
+    bad = Q.audit_bad_rows(u, pickup_range=march).collect()
+    assert {r["trip_type"]: (r["rows_total"], r["null_location"]) for r in bad} == {"fhv": (1, 1), "yellow": (2, 1)}
+    meters = Q.audit_meters(u, pickup_range=march).first()
+    assert (meters["rows_total"], meters["distance_zero_or_neg"]) == (2, 1)
+    assert Q.audit_fhv(u, pickup_range=march).first()["fhv_rows"] == 1

@@ -77,3 +77,23 @@ def test_one_folder_with_drifted_files(spark, tmp_path):
     target = T.StructType([T.StructField("VendorID", T.LongType()), T.StructField("passenger_count", T.LongType())])
     rows = sorted(tuple(r) for r in read_drifted_files(spark, str(folder / "*"), target).collect())
     assert rows == [(1, 3), (2, 3)]
+
+
+def test_build_from_a_zone_csv_matches_the_parquet_lookup(spark, data_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    from compare import bag_diff
+    from farebox.plans.build import clean_enriched
+    from farebox.sources.feeds import TripSources
+
+    folder = data_dir / "sf0.001"
+    csv = tmp_path / "taxi_zones.csv"
+    pq.read_table(folder / "taxi_zones.parquet").to_pandas().to_csv(csv, index=False)
+    feeds = dict(
+        yellow=[str(folder / "yellow_trips.parquet"), str(folder / "yellow_trips_float.parquet")],
+        green=str(folder / "green_trips.parquet"),
+        fhv=str(folder / "fhv_trips.parquet"),
+    )
+    from_csv = clean_enriched(TripSources.from_paths(spark, zones=str(csv), **feeds))
+    from_parquet = clean_enriched(TripSources.from_paths(spark, zones=str(folder / "taxi_zones.parquet"), **feeds))
+    assert not bag_diff(from_csv.collect(), from_parquet.collect())
