@@ -142,6 +142,13 @@ def top_routes(t: DataFrame, n: int = 10) -> DataFrame:
 
 # --- D. trip behaviour (metered trips) ----------------------------------------
 
+_MEDIANS = (
+    ("median_distance_mi", "trip_distance"),
+    ("median_duration_min", "trip_duration_min"),
+    ("median_fare", "fare_amount"),
+)
+
+
 def trip_profile(t: DataFrame, cap_miles: float = 100.0, exact: bool = False) -> DataFrame:
     """Per metered type: trips, medians and means of distance, duration and fare.
 
@@ -152,17 +159,10 @@ def trip_profile(t: DataFrame, cap_miles: float = 100.0, exact: bool = False) ->
     """
     m = _metered(t)
     d = F.col("trip_distance")
+    sketched = [] if exact else [approx_median(c).alias(name) for name, c in _MEDIANS]
     means = m.groupBy("trip_type").agg(
         F.count(F.lit(1)).alias("trips"),
-        *(
-            []
-            if exact
-            else [
-                approx_median("trip_distance").alias("median_distance_mi"),
-                approx_median("trip_duration_min").alias("median_duration_min"),
-                approx_median("fare_amount").alias("median_fare"),
-            ]
-        ),
+        *sketched,
         round_half_away(F.avg(F.when(d <= F.lit(float(cap_miles)), d)), 2).alias("mean_distance_mi_capped"),
         round_half_away(F.avg(d), 2).alias("mean_distance_mi_raw"),
         round_half_away(F.avg("trip_duration_min"), 1).alias("mean_duration_min_raw"),
@@ -185,13 +185,6 @@ def trip_profile(t: DataFrame, cap_miles: float = 100.0, exact: bool = False) ->
     ).orderBy("trip_type")
 
 
-_MEDIANS = (
-    ("median_distance_mi", "trip_distance"),
-    ("median_duration_min", "trip_duration_min"),
-    ("median_fare", "fare_amount"),
-)
-
-
 def _exact_medians(m: DataFrame) -> DataFrame:
     """trip_type and the three exact lower medians, computed in one pass.
 

@@ -455,9 +455,8 @@ def screen_logged_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_select(spark: SparkSession, folder: str) -> DataFrame:
-    """Screen and run one question's SQL over the stored analytical table."""
-    _, t = _stored(spark, folder)
-    return N.run_select(spark, BOROUGH_QUESTION, t)
+    """Screen and run one question's SQL over the analytical rows (one pass over the raw feeds)."""
+    return N.run_select(spark, BOROUGH_QUESTION, _clean(spark, folder))
 
 
 def replay_logged_replies(spark: SparkSession, folder: str) -> DataFrame:
