@@ -316,8 +316,13 @@ def zone_imbalance(t: DataFrame, zones: DataFrame, n: int = 25) -> DataFrame:
     )
 
 
-def day_drilldown(t: DataFrame, day: dt.date | str) -> DataFrame:
-    """pickup_hour, trip_type, trips on one date; prunes to that date's partition."""
+def day_drilldown(t: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+    """pickup_hour, trip_type, trips on one date; prunes to that date's partition.
+
+    Without a day, the date :func:`daily_swings` ranks first.
+    """
+    if day is None:
+        return swing_day_drilldown(t)
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     one_day = t.where(F.col("pickup_date") == F.lit(day))

@@ -16,7 +16,7 @@ from farebox.operators.cleaning import DAY_SECONDS, clean_trips, rejected_trips
 from farebox.operators.conform import unify_trips
 from farebox.operators.enrich import enrich
 from farebox.sources.feeds import TripSources
-from farebox.sources.tables import read_analytics, write_analytics, write_rejected
+from farebox.sources.tables import write_analytics, write_rejected
 
 
 def unified(sources: TripSources) -> DataFrame:
@@ -24,11 +24,18 @@ def unified(sources: TripSources) -> DataFrame:
     return unify_trips(sources.yellow, sources.green, sources.fhv)
 
 
+def build_analytics(
+    u: DataFrame, zones: DataFrame, year: int = 2025, max_seconds: int = DAY_SECONDS, broadcast: bool | None = None
+) -> DataFrame:
+    """The analytical rows (40 columns) of unified trips: the four rules, then enrichment."""
+    return enrich(clean_trips(u, year, max_seconds), zones, broadcast)
+
+
 def clean_enriched(
     sources: TripSources, year: int = 2025, max_seconds: int = DAY_SECONDS, broadcast: bool | None = None
 ) -> DataFrame:
-    """The analytical rows as a lazy plan (not stored)."""
-    return enrich(clean_trips(unified(sources), year, max_seconds), sources.zones, broadcast)
+    """The analytical rows of the raw sources as a lazy plan (not stored)."""
+    return build_analytics(unified(sources), sources.zones, year, max_seconds, broadcast)
 
 
 def build_trip_analytics(
@@ -43,9 +50,7 @@ def build_trip_analytics(
     Partitioned by ``pickup_date``; within each date ordered by trip type then
     pickup zone.  Duplicated raw rows stay duplicated.
     """
-    t = clean_enriched(sources, year, max_seconds)
-    write_analytics(t, path, table)
-    return read_analytics(t.sparkSession, path)
+    return write_analytics(clean_enriched(sources, year, max_seconds), path, table)
 
 
 def store_rejected_trips(sources: TripSources, path: str, year: int = 2025, max_seconds: int = DAY_SECONDS) -> DataFrame:
