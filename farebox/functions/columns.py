@@ -5,6 +5,8 @@ Everything here returns a JVM-side ``Column``: no Python runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,21 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(ts: dt.datetime | dt.date | str) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock time.
+
+    Built from text, so neither the Python process's zone nor the session zone
+    can shift it (a Python ``datetime`` literal would pass through both).
+    """
+    if isinstance(ts, dt.datetime):
+        text = ts.isoformat(sep=" ")
+    elif isinstance(ts, dt.date):
+        text = f"{ts.isoformat()} 00:00:00"
+    else:
+        text = dt.datetime.fromisoformat(ts).isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero.
 

@@ -13,16 +13,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import elapsed_seconds
+from farebox.functions.columns import elapsed_seconds, wall_clock
 
 DAY_SECONDS = 86_400
 
 
 def year_bounds(year: int) -> tuple[Column, Column]:
     """Half-open wall-clock bounds [year-01-01, (year+1)-01-01) as timestamp_ntz literals."""
-    lo = F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
-    return lo, hi
+    return wall_clock(dt.date(year, 1, 1)), wall_clock(dt.date(year + 1, 1, 1))
 
 
 def in_year(year: int = 2025) -> Column:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import count_where, elapsed_seconds, share_pct
+from farebox.functions.columns import count_where, elapsed_seconds, share_pct, wall_clock
 from farebox.operators.cleaning import DAY_SECONDS, is_clean, year_bounds
 from farebox.schemas import METERED_TYPES
 
@@ -26,10 +26,7 @@ def _in_range(u: DataFrame, pickup_range: PickupRange | None) -> DataFrame:
     """Restrict to pickups in the half-open range [lo, hi), when one is given."""
     if pickup_range is None:
         return u
-    lo, hi = (
-        F.lit(dt.datetime.fromisoformat(x) if isinstance(x, str) else x).cast("timestamp_ntz")
-        for x in pickup_range
-    )
+    lo, hi = (wall_clock(x) for x in pickup_range)
     p = F.col("pickup_datetime")
     return u.where((p >= lo) & (p < hi))
 

@@ -20,6 +20,7 @@ from farebox.operators import analyses as A
 from farebox.operators import quality as Q
 from farebox.operators.cleaning import DAY_SECONDS, clean_trips
 from farebox.operators.enrich import enrich
+from farebox.functions.columns import wall_clock
 from farebox.plans.build import unified
 from farebox.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_NAMES, struct_of
 from farebox.sources.feeds import TripSources
@@ -114,8 +115,7 @@ def refresh_month_partitions(
     """
     spark = sources.zones.sparkSession
     first, last = month_bounds(year, month)
-    lo = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    lo, hi = wall_clock(first), wall_clock(last + dt.timedelta(days=1))
     u = unified(sources).where((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
     fresh = enrich(clean_trips(u, year, max_seconds), sources.zones)
 

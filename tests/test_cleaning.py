@@ -243,3 +243,24 @@ def test_audits_respect_a_half_open_pickup_range(spark):
     meters = Q.audit_meters(u, pickup_range=march).first()
     assert (meters["rows_total"], meters["distance_zero_or_neg"]) == (2, 1)
     assert Q.audit_fhv(u, pickup_range=march).first()["fhv_rows"] == 1
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Pacific/Kiritimati"])
+def test_year_bounds_hold_in_any_session_zone(spark, zone):
+    rows = [
+        {"tpep_pickup_datetime": T(2024, 12, 31, 23, 59, 59)},
+        {"tpep_pickup_datetime": T(2025, 1, 1, 0, 0, 0)},
+        {"tpep_pickup_datetime": T(2025, 12, 31, 23, 59, 59)},
+        {"tpep_pickup_datetime": T(2026, 1, 1, 0, 0, 0)},
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        u, t = build(spark, y=yellow(spark, *rows))
+        kept = sorted(r["pickup_datetime"] for r in t.collect())
+        outside = Q.audit_bad_rows(u).first()["pickup_outside_2025"]
+        in_range = Q.audit_meters(u, pickup_range=("2025-01-01 00:00:00", "2026-01-01 00:00:00")).first()["rows_total"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert kept == [T(2025, 1, 1, 0, 0, 0), T(2025, 12, 31, 23, 59, 59)]
+    assert outside == 2 and in_range == 2
