@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,11 +174,12 @@ class TripSources:
     def from_folder(cls, spark: SparkSession, folder: str) -> TripSources:
         """Read the raw tables stored side by side in ``folder``."""
         folder = folder.rstrip("/")
-        return cls(
-            yellow=read_yellow(spark, [f"{folder}/{n}" for n in YELLOW_FILES]),
-            green=read_green(spark, [f"{folder}/{n}" for n in GREEN_FILES]),
-            fhv=read_fhv(spark, [f"{folder}/{n}" for n in FHV_FILES]),
-            zones=read_zones(spark, f"{folder}/{ZONE_FILE}"),
+        return cls.from_paths(
+            spark,
+            [f"{folder}/{n}" for n in YELLOW_FILES],
+            [f"{folder}/{n}" for n in GREEN_FILES],
+            [f"{folder}/{n}" for n in FHV_FILES],
+            f"{folder}/{ZONE_FILE}",
         )
 
     @classmethod
@@ -189,10 +191,16 @@ class TripSources:
         fhv: Sequence[str] | str,
         zones: str,
     ) -> TripSources:
-        """Read the feeds from explicit file lists, folders or globs."""
-        return cls(
-            yellow=read_yellow(spark, yellow),
-            green=read_green(spark, green),
-            fhv=read_fhv(spark, fhv),
-            zones=read_zones(spark, zones),
-        )
+        """Read the feeds from explicit file lists, folders or globs.
+
+        Opening a source lists its files and reads their footers on the
+        driver; the four sources are opened concurrently.
+        """
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = {
+                "yellow": pool.submit(read_yellow, spark, yellow),
+                "green": pool.submit(read_green, spark, green),
+                "fhv": pool.submit(read_fhv, spark, fhv),
+                "zones": pool.submit(read_zones, spark, zones),
+            }
+            return cls(**{name: f.result() for name, f in futures.items()})
