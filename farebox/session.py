@@ -51,11 +51,16 @@ def work_root(spark: SparkSession) -> str:
     session gets a fresh temporary folder (and the setting is filled in); a
     cluster session must name a shared folder instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
     )
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
+        return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder so that written "
