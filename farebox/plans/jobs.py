@@ -432,9 +432,12 @@ def run_analysis_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def acceptance_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and store the table once, then answer the four acceptance questions."""
-    _, t = _stored(spark, folder)
-    return suites.as_report(suites.acceptance_suite(t))
+    """Answer the four acceptance questions over the analytical rows.
+
+    Four column-pruned passes over the raw feeds cost less than writing the
+    whole table for them; the full suite, with many more analyses, stores it.
+    """
+    return suites.as_report(suites.acceptance_suite(_clean(spark, folder)))
 
 
 # --- ad-hoc SQL --------------------------------------------------------------------
