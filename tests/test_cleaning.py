@@ -149,6 +149,8 @@ def test_daily_swings_against_previous_date_with_trips(spark):
     assert first["pickup_date"] == dt.date(2025, 1, 1)
     drill = A.swing_day_drilldown(t).collect()
     assert [(r["pickup_hour"], r["trip_type"], r["trips"]) for r in drill] == [(9, "yellow", 150)]
+    assert A.day_drilldown(t).collect() == drill
+    assert A.day_drilldown(t, "2025-01-04").collect()[0]["trips"] == 75
 
 
 def test_zone_imbalance_sides(spark):
