@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from farebox.functions.columns import quote
+
 DESCRIBE_SCHEMA = T.StructType(
     [
         T.StructField("src", T.StringType(), False),
@@ -17,13 +19,9 @@ DESCRIBE_SCHEMA = T.StructType(
 )
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the namespace ``name`` if it is missing (optionally at ``location``)."""
-    stmt = f"CREATE DATABASE IF NOT EXISTS {_quote(name)}"
+    stmt = f"CREATE DATABASE IF NOT EXISTS {quote(name)}"
     if location:
         stmt += " LOCATION '" + location.replace("'", "\\'") + "'"
     spark.sql(stmt)
@@ -32,7 +30,7 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 def register_external_tables(spark: SparkSession, database: str, paths: Mapping[str, str]) -> None:
     """Register Parquet files read in place as tables ``database.name`` (replacing earlier ones)."""
     for name, path in paths.items():
-        qualified = f"{_quote(database)}.{_quote(name)}"
+        qualified = f"{quote(database)}.{quote(name)}"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
 
