@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import count_where, round_half_away, share_pct, weekday_name
+from farebox.functions.columns import count_where, round_half_away, share_pct, wall_clock, weekday_name
 from farebox.functions.stats import approx_median, exact_lower_median
 from farebox.schemas import METERED_TYPES
 from farebox.session import work_root
@@ -325,7 +325,10 @@ def day_drilldown(t: DataFrame, day: dt.date | str | None = None) -> DataFrame:
         return swing_day_drilldown(t)
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
-    one_day = t.where(F.col("pickup_date") == F.lit(day))
+    # The same day as a pickup-time range: it reaches the Parquet scans (row
+    # groups are skipped by their statistics) as well as the date partitions.
+    in_day = (F.col("pickup_datetime") >= wall_clock(day)) & (F.col("pickup_datetime") < wall_clock(day + dt.timedelta(days=1)))
+    one_day = t.where((F.col("pickup_date") == F.lit(day)) & in_day)
     return _count(one_day, "pickup_hour", "trip_type").orderBy("pickup_hour", "trip_type")
 
 
