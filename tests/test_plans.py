@@ -64,3 +64,11 @@ def test_zone_join_without_broadcast_matches_and_keeps_nulls_out_of_the_shuffle(
     # union branch, and the id filters reach the feeds' scans.
     assert "SortMergeJoin" in text and text.startswith("Union")
     assert "IsNotNull(PULocationID)" in text and "IsNull(PULocationID)" in text
+
+
+def test_metered_analyses_skip_the_for_hire_feed(spark, data_dir):
+    sources = TripSources.from_folder(spark, str(data_dir / "sf0.001"))
+    for df in (A.tip_behavior(clean_enriched(sources)), A.fare_by_distance(clean_enriched(sources))):
+        df.collect()
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "fhv_trips.parquet" not in text and "green_trips.parquet" in text
