@@ -87,12 +87,16 @@ def audit_fhv(u: DataFrame, pickup_range: PickupRange | None = None) -> DataFram
     return fhv.agg(F.count(F.lit(1)).alias("fhv_rows"), *_named(_fhv_counters()))
 
 
-def data_quality_audit(u: DataFrame, year: int = 2025, max_miles: float = 100.0) -> DataFrame:
+def data_quality_audit(
+    u: DataFrame, year: int = 2025, max_miles: float = 100.0, pickup_range: PickupRange | None = None
+) -> DataFrame:
     """The whole pre-cleaning audit in one scan, one row per trip type.
 
     Meter counters are NULL on the for-hire row; for-hire counters are NULL on
-    the metered rows.
+    the metered rows.  With ``pickup_range`` only pickups in [lo, hi) count,
+    the exploration mode that audits one month before the whole year.
     """
+    u = _in_range(u, pickup_range)
     tt = F.col("trip_type")
     metered = tt.isin(*METERED_TYPES)
     counters = (

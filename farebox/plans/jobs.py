@@ -51,6 +51,8 @@ DRILLDOWN_DAY = dt.date(2025, 3, 9)
 # The month :func:`refresh_month_partitions` rebuilds: the yellow feed's month
 # whose files store counts as floating point.
 REFRESH_MONTH = 3
+# The month :func:`audit_month` audits: March 2025, as a half-open pickup range.
+AUDIT_MONTH = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
 # The listing :func:`list_trips` returns: the longest metered trips.
 LISTING_FILTER = "trip_type IN ('yellow', 'green') AND trip_distance > 20"
 LISTING_ORDER = (("trip_distance", False), ("pickup_datetime", True))
@@ -265,6 +267,11 @@ def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Q.data_quality_audit(_unified(spark, folder))
 
 
+def audit_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole pre-cleaning audit over the pickups of one month (:data:`AUDIT_MONTH`)."""
+    return Q.data_quality_audit(_unified(spark, folder), pickup_range=AUDIT_MONTH)
+
+
 def retention_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: raw rows, rows the cleaning keeps and drops, with shares."""
     return Q.retention_report(_unified(spark, folder))
