@@ -12,7 +12,7 @@ WITH unfenced AS (
          CASE WHEN is_object THEN regexp_replace(COALESCE(json_extract_string(r, '$.explanation'), ''), '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') ELSE '' END
              AS explanation
   FROM typed
-), judged AS (
+), screened AS (
   SELECT reply_id, sql, explanation, sql = '' AS declined,
 CASE WHEN sql IS NULL OR sql = '' THEN 'empty'
      WHEN strpos(regexp_replace(regexp_replace(sql, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), ';+$', ''), ';') > 0 THEN 'multiple_statements'
@@ -30,4 +30,4 @@ CASE WHEN sql IS NULL OR sql = '' THEN 'empty'
      ELSE 'ok' END AS reason
   FROM parts
 )
-SELECT reply_id, sql, explanation, declined, reason = 'ok' AS is_valid, reason FROM judged
+SELECT reply_id, sql, explanation, declined, reason = 'ok' AS is_valid, reason FROM screened

@@ -1,5 +1,5 @@
 -- Logged statements screened by the lexical read-only rules.
-WITH judged AS (
+WITH screened AS (
   SELECT stmt_id,
 CASE WHEN sql_text IS NULL OR sql_text = '' THEN 'empty'
      WHEN strpos(regexp_replace(regexp_replace(sql_text, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), ';+$', ''), ';') > 0 THEN 'multiple_statements'
@@ -17,4 +17,4 @@ CASE WHEN sql_text IS NULL OR sql_text = '' THEN 'empty'
      ELSE 'ok' END AS reason
   FROM query_log
 )
-SELECT stmt_id, reason = 'ok' AS is_valid, reason FROM judged
+SELECT stmt_id, reason = 'ok' AS is_valid, reason FROM screened
