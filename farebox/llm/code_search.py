@@ -8,8 +8,6 @@ bits can have been missed, so a query is done when its k-th neighbour is that cl
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,25 +56,26 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -
     nearest = None
     nearer = Window.partitionBy("query").orderBy("distance", "vec_id")
     for radius in range(SEGMENT + 1):
-        flips = [sum(1 << b for b in bits) for bits in combinations(range(SEGMENT), radius)]
-        probes = active.select("query", F.posexplode("query").alias("segment", "own"))
-        probes = probes.select("query", "segment", F.explode(F.transform(F.expr(f"array({','.join(map(str, flips))})"), lambda f: F.col("own").bitwiseXOR(f))).alias("value"))
-        hits = probes.join(index, ["segment", "value"]).select("query", "code").distinct()
+        flips = F.expr(f"filter(sequence(0, {(1 << SEGMENT) - 1}), f -> bit_count(f) = {radius})")  # a constant
+        probes = active.select("query", F.posexplode("query").alias("segment", "own"), flips.alias("flips"))
+        probes = probes.select("query", "segment", F.explode(F.transform("flips", lambda f: F.col("own").bitwiseXOR(f))).alias("value"))
+        # Merge joins throughout: the tables grow with the corpus, and a broadcast in every round would fill the driver.
+        hits = probes.join(index.hint("merge"), ["segment", "value"]).select("query", "code").distinct()
         close = hits.select("query", "code", hamming("query", "code").alias("distance"))
-        found = close.join(members, "code").select("query", "distance", F.explode("ids").alias("vec_id"))
+        found = close.join(members.hint("merge"), "code").select("query", "distance", F.explode("ids").alias("vec_id"))
         if nearest is not None:
-            found = found.union(nearest.join(active, "query").select("query", "distance", "vec_id")).distinct()
+            found = found.union(nearest.join(active.hint("merge"), "query").select("query", "distance", "vec_id")).distinct()
         nearest = stored(found.withColumn("n", F.row_number().over(nearer)).where(F.col("n") <= wanted).drop("n"), "nearest")
         covered = segments * (radius + 1) - 1
         complete = nearest.where(F.col("distance") <= covered).groupBy("query").count().where(F.col("count") >= available).select("query")
-        finished = nearest.join(complete, "query")
+        finished = nearest.join(complete.hint("merge"), "query")
         done = finished if done is None else done.union(finished)
-        active = stored(active.join(complete, "query", "left_anti"), "queries")
+        active = stored(active.join(complete.hint("merge"), "query", "left_anti"), "queries")
         if active.isEmpty():
             break
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     asked = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).distinct()
-    others = asked.join(done, "query").where("vec_id <> query_id").withColumn("rank", rank).where(F.col("rank") <= k)
+    others = asked.join(done.hint("merge"), "query").where("vec_id <> query_id").withColumn("rank", rank).where(F.col("rank") <= k)
     return others.select("query_id", "rank", "vec_id", "distance")
 
 
