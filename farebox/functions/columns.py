@@ -92,6 +92,19 @@ def weekday_name(dayofweek: str | Column) -> Column:
     return name
 
 
+def rounded_ratio(part: str | Column, whole: str | Column, digits: int, times: int = 1) -> Column:
+    """times * part / whole for counts, rounded half away from zero to ``digits`` decimals.
+
+    Works on whole numbers until the last step, so a tie such as 23/40 (0.575) is
+    seen as one, which its binary quotient hides.  NULL when ``whole`` is 0.
+    """
+    scale = 10**digits
+    part, whole = col_of(part).cast("bigint"), F.nullif(col_of(whole).cast("bigint"), F.lit(0))
+    doubled = F.abs(part) * F.lit(2 * times * scale) + F.abs(whole)
+    steps = (doubled - doubled % (F.abs(whole) * 2)) / (F.abs(whole) * 2)
+    return F.signum(part) * F.signum(whole) * F.round(steps, 0) / F.lit(float(scale))
+
+
 def share_pct(count: str | Column, total: str | Column, digits: int = 2) -> Column:
-    """100 * count / total, rounded half away from zero; NULL when total is 0."""
-    return round_half_away(F.try_divide(F.lit(100.0) * col_of(count), col_of(total)), digits)
+    """100 * count / total of two counts, rounded half away from zero; NULL when total is 0."""
+    return rounded_ratio(count, total, digits, times=100)
