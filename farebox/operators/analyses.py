@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import count_where, round_half_away, share_pct, wall_clock, weekday_name
+from farebox.functions.columns import count_where, round_half_away, rounded_ratio, share_pct, wall_clock, weekday_name
 from farebox.functions.stats import approx_median, exact_lower_median
 from farebox.schemas import METERED_TYPES
 from farebox.session import work_root
@@ -258,7 +258,7 @@ def _daily_changes(daily: DataFrame) -> DataFrame:
     ).withColumn(
         "_change",
         F.try_divide((F.col("trips") - F.col("prev_day_trips")).cast("double"), F.col("prev_day_trips")),
-    ).withColumn("pct_change", round_half_away(F.lit(100.0) * F.col("_change"), 1))
+    ).withColumn("pct_change", rounded_ratio(F.col("trips") - F.col("prev_day_trips"), "prev_day_trips", 1, times=100))
 
 
 def daily_swings(t: DataFrame, n: int = 20) -> DataFrame:
@@ -308,7 +308,7 @@ def zone_imbalance(t: DataFrame, zones: DataFrame, n: int = 25) -> DataFrame:
         .where(F.col("pickups") + F.col("dropoffs") > 0)
         .withColumn(
             "dropoff_to_pickup_ratio",
-            round_half_away(F.try_divide(F.col("dropoffs").cast("double"), F.nullif("pickups", F.lit(0))), 2),
+            rounded_ratio("dropoffs", "pickups", 2),
         )
         .orderBy(F.col("dropoff_to_pickup_ratio").desc_nulls_last(), "LocationID")
         .limit(n)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from farebox.operators.cleaning import DAY_SECONDS, clean_trips, rejected_trips
 from farebox.operators.conform import unify_trips
-from farebox.operators.enrich import enrich
+from farebox.operators.enrich import add_calendar, add_duration, add_tip_rate, enrich
 from farebox.sources.feeds import TripSources
 from farebox.sources.tables import write_analytics, write_rejected
 
@@ -38,6 +38,14 @@ def clean_enriched(
     return build_analytics(unified(sources), sources.zones, year, max_seconds, broadcast)
 
 
+def clean_without_zones(sources: TripSources, year: int = 2025, max_seconds: int = DAY_SECONDS) -> DataFrame:
+    """The analytical rows without zone names, for questions that don't ask for them.
+
+    A left join that only adds names cannot be dropped by Spark, so it is left out here.
+    """
+    return add_tip_rate(add_duration(add_calendar(clean_trips(unified(sources), year, max_seconds))))
+
+
 def build_trip_analytics(
     sources: TripSources,
     path: str,
@@ -58,4 +66,4 @@ def store_rejected_trips(sources: TripSources, path: str, year: int = 2025, max_
     rejected = rejected_trips(unified(sources), year, max_seconds)
     write_rejected(rejected, path)
     spark = rejected.sparkSession
-    return spark.read.parquet(path).select(*rejected.columns)
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)

@@ -76,6 +76,10 @@ def _unified(spark: SparkSession, folder: str) -> DataFrame:
     return B.unified(_sources(spark, folder))
 
 
+def _clean_without_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return B.clean_without_zones(_sources(spark, folder))
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return B.clean_enriched(_sources(spark, folder))
 
@@ -225,7 +229,7 @@ def build_trip_analytics(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Build the table, then rebuild only :data:`REFRESH_MONTH` from the current input."""
-    sources, _ = _stored(spark, folder)
+    sources = _sources(spark, folder)
     path = fresh_folder(spark, "trip_facts_refreshed")
     B.build_trip_analytics(sources, path)
     return suites.refresh_month_partitions(sources, path, REFRESH_MONTH)
@@ -279,12 +283,12 @@ def retention_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips per type with each type's share."""
-    return Q.report_row_counts(_clean(spark, folder))
+    return Q.report_row_counts(_clean_without_zones(spark, folder))
 
 
 def report_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """First and last pickup date of the clean trips and the number of months covered."""
-    return Q.report_date_coverage(_clean(spark, folder))
+    return Q.report_date_coverage(_clean_without_zones(spark, folder))
 
 
 def report_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +298,7 @@ def report_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_nulls_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips lacking distance or fare, per type."""
-    return Q.report_nulls_by_type(_clean(spark, folder))
+    return Q.report_nulls_by_type(_clean_without_zones(spark, folder))
 
 
 def post_build_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,37 +311,37 @@ def post_build_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips per type with percentage shares."""
-    return A.volume_by_type(_clean(spark, folder))
+    return A.volume_by_type(_clean_without_zones(spark, folder))
 
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips per pickup month and type."""
-    return A.monthly_volume(_clean(spark, folder))
+    return A.monthly_volume(_clean_without_zones(spark, folder))
 
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips per pickup date."""
-    return A.daily_volume(_clean(spark, folder))
+    return A.daily_volume(_clean_without_zones(spark, folder))
 
 
 def weekday_vs_weekend(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, days seen and average trips per day, weekdays against weekends."""
-    return A.weekday_vs_weekend(_clean(spark, folder))
+    return A.weekday_vs_weekend(_clean_without_zones(spark, folder))
 
 
 def day_of_week_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips per weekday, Sunday first."""
-    return A.day_of_week_volume(_clean(spark, folder))
+    return A.day_of_week_volume(_clean_without_zones(spark, folder))
 
 
 def hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips per hour of day."""
-    return A.hourly_volume(_clean(spark, folder))
+    return A.hourly_volume(_clean_without_zones(spark, folder))
 
 
 def hourly_volume_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips per hour of day, weekdays and weekends apart."""
-    return A.hourly_volume_by_day_type(_clean(spark, folder))
+    return A.hourly_volume_by_day_type(_clean_without_zones(spark, folder))
 
 
 def borough_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,22 +376,22 @@ def top_routes_per_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per metered type: approximate medians and exact means of distance, duration and fare."""
-    return A.trip_profile(_clean(spark, folder))
+    return A.trip_profile(_clean_without_zones(spark, folder))
 
 
 def trip_profile_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Per metered type: exact lower medians and means of distance, duration and fare."""
-    return A.trip_profile_exact(_clean(spark, folder))
+    return A.trip_profile_exact(_clean_without_zones(spark, folder))
 
 
 def tip_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Tipping on metered card trips per type."""
-    return A.tip_behavior(_clean(spark, folder))
+    return A.tip_behavior(_clean_without_zones(spark, folder))
 
 
 def fare_by_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Average fare per whole-mile distance bin, 0 to 30 miles."""
-    return A.fare_by_distance(_clean(spark, folder))
+    return A.fare_by_distance(_clean_without_zones(spark, folder))
 
 
 def borough_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,23 +401,23 @@ def borough_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_swings(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty dates whose trip count changed most against the previous date with trips."""
-    return A.daily_swings(_clean(spark, folder))
+    return A.daily_swings(_clean_without_zones(spark, folder))
 
 
 def zone_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup zones whose dropoffs most outnumber their pickups."""
     sources = _sources(spark, folder)
-    return A.zone_imbalance(B.clean_enriched(sources), sources.zones)
+    return A.zone_imbalance(B.clean_without_zones(sources), sources.zones)
 
 
 def day_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Trips by hour and type on :data:`DRILLDOWN_DAY`."""
-    return A.day_drilldown(_clean(spark, folder), DRILLDOWN_DAY)
+    return A.day_drilldown(_clean_without_zones(spark, folder), DRILLDOWN_DAY)
 
 
 def swing_day_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Trips by hour and type on the date with the largest day-over-day change."""
-    return A.swing_day_drilldown(_clean(spark, folder))
+    return A.swing_day_drilldown(_clean_without_zones(spark, folder))
 
 
 def top_pickup_zones_per_borough(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,12 @@ analytical table, where users may call functions that consult the session zone.
 
 Tables a job writes for itself (the analytical table, rejected rows, stream
 checkpoints) live under the folder the cluster names in ``spark.checkpoint.dir``,
-which must be shared storage on a cluster.  Only a local session without that
-setting gets a fresh temporary folder.
+which must be shared storage on a cluster.  :func:`local_session` takes that
+folder as an argument; only a local session without one gets a temporary folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -29,8 +28,10 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app_name: str = "farebox", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for development and tests, with the web UI off."""
+def local_session(
+    app_name: str = "farebox", cores: int | str = "*", shuffle_partitions: int = 8, work_folder: str | None = None
+) -> SparkSession:
+    """A local session for development and tests, with the web UI off; jobs store their tables in ``work_folder``."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -38,6 +39,8 @@ def local_session(app_name: str = "farebox", cores: int | str = "*", shuffle_par
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
+    if work_folder:
+        builder = builder.config("spark.checkpoint.dir", work_folder)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -49,7 +52,7 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints this package writes.
 
     Read from the session's ``spark.checkpoint.dir``.  When it is unset, a local
-    session gets a fresh temporary folder (and the setting is filled in); a
+    session gets a fresh temporary folder for as long as it lives; a
     cluster session must name a shared folder instead.
     """
     root = (
@@ -68,9 +71,8 @@ def work_root(spark: SparkSession) -> str:
             "tables and stream progress survive the loss of an executor"
         )
     root = tempfile.mkdtemp(prefix="farebox-work-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
