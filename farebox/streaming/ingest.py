@@ -1,8 +1,7 @@
 """Keep the analytical table and daily counts current as raw trip files arrive.
 
-Each raw table is a file stream over the folder its monthly files land in
-(``pathGlobFilter`` picks the table's files), read with that table's own
-physical schema and aligned to the feed layout, so files of different physical
+Each raw table is a file stream over its own files, or over folders of part
+files, read with that table's own physical schema and aligned to the feed layout, so files of different physical
 types stream side by side.  The zone lookup is a static table joined to every
 micro-batch.
 
@@ -13,8 +12,8 @@ micro-batch.
   duplicated.  Late rows simply land in their own date; nothing is cut off.
 * :func:`stream_daily_volume` keeps one running count per (pickup date, trip
   type) in the state store (a few thousand keys per year, no watermark, so a
-  late row still updates its date) and rewrites the small result table after
-  every micro-batch.
+  late row still updates its date) and writes the small result table anew after
+  every micro-batch, next to the last one, so readers always find a whole one.
 """
 
 from __future__ import annotations
@@ -33,20 +32,26 @@ from farebox.sources.feeds import FHV_FILES, GREEN_FILES, YELLOW_FILES, ZONE_FIL
 from farebox.sources.tables import PARTITION_COLUMN, read_analytics
 
 
+# How much one micro-batch reads of each table.
+BATCH_BYTES = 64 << 30
+# Reading tasks (of some 128 MB each) whose rows of one date go to the same writer.
+READERS_PER_WRITER = 8
+
+
 def stream_files(
-    spark: SparkSession, folder: str, pattern: str, layout, max_files_per_trigger: int | None = 1
+    spark: SparkSession, folder: str, pattern: str, layout, max_bytes_per_trigger: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """A file stream of the Parquet files in ``folder`` whose names match ``pattern``.
+    """A file stream of what matches ``pattern`` in ``folder``: Parquet files or folders of them.
 
     The stream's schema is the physical schema of the files already there;
     rows are aligned to ``layout`` (names ignoring case, floats rounded into
     integral columns).
     """
-    physical = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(physical).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return align_to_layout(reader.parquet(folder), layout)
+    path = f"{folder}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    return align_to_layout(reader.parquet(path), layout)
 
 
 def table_file_pattern(file_name: str) -> str:
@@ -65,17 +70,17 @@ class TripStreams:
     zones: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> TripStreams:
+    def from_folder(cls, spark: SparkSession, folder: str, max_bytes_per_trigger: int | None = BATCH_BYTES) -> TripStreams:
         """Stream the raw tables that land side by side in ``folder``.
 
-        A table ``name`` may arrive as one file ``name.parquet`` or as many
-        files ``name-<part>.parquet`` (for example one per month).
+        A table ``name`` may arrive as ``name.parquet`` or as several
+        ``name-<part>.parquet`` (for example one per month), each a file or a folder.
         """
         folder = folder.rstrip("/")
 
         def feed(names, layout):
             parts = [
-                stream_files(spark, folder, table_file_pattern(n), layout, max_files_per_trigger) for n in names
+                stream_files(spark, folder, table_file_pattern(n), layout, max_bytes_per_trigger) for n in names
             ]
             out = parts[0]
             for p in parts[1:]:
@@ -98,21 +103,20 @@ def start_trip_ingest(
     max_seconds: int = DAY_SECONDS,
     available_now: bool = True,
     processing_time: str | None = None,
-    files_per_date: int | None = 4,
+    readers_per_writer: int | None = READERS_PER_WRITER,
 ) -> StreamingQuery:
     """Start the ingest query; returns the running query.
 
     Within each micro-batch the rows are shuffled by (pickup date, bucket),
-    the bucket being the reading task's index modulo ``files_per_date``, so a
-    batch writes at most that many files per date instead of one per reading
-    task and date, and a busy date is still spread over several writers.  The
+    a bucket for every ``readers_per_writer`` reading tasks, so the files per date
+    grow with the size of the batch and stay few in a small one.  The
     bucket is deterministic, so a retried task sends its rows to the same
     place.  ``None`` skips the shuffle.
     """
     clean = clean_trips(unify_trips(streams.yellow, streams.green, streams.fhv), year, max_seconds)
     rows = enrich(clean, streams.zones).select(*ANALYTICAL_NAMES)
-    if files_per_date:
-        bucket = F.pmod(F.spark_partition_id(), F.lit(files_per_date))
+    if readers_per_writer:
+        bucket = F.floor(F.spark_partition_id() / readers_per_writer)
         rows = rows.repartition(F.col(PARTITION_COLUMN), bucket)
     writer = (
         rows.writeStream.format("parquet")
@@ -153,7 +157,7 @@ def start_daily_volume(
     counts = add_calendar(clean).groupBy("pickup_date", "trip_type").agg(F.count(F.lit(1)).alias("trips"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -171,4 +175,6 @@ def stream_daily_volume(streams: TripStreams, result_path: str, checkpoint_path:
     if query.exception() is not None:
         raise query.exception()
     spark = streams.zones.sparkSession
-    return spark.read.parquet(result_path).select("pickup_date", "trip_type", "trips").orderBy("pickup_date", "trip_type")
+    batches = spark.read.parquet(result_path)
+    latest = batches.where(F.col("batch") == batches.agg(F.max("batch")).first()[0])
+    return latest.select("pickup_date", "trip_type", "trips").orderBy("pickup_date", "trip_type")
