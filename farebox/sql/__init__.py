@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file holds one statement over the raw tables, registered
 as views under their own names (``yellow_trips``, ``taxi_zones``, ...).  Two
-shared building blocks, ``unified_trips.sql`` and ``clean_trips.sql``, are
+shared building blocks, ``unified_trips.sql`` and ``kept_trips.sql``, are
 prepended as common table expressions, so a query can read the unified bag
 or the analytical rows directly.  Tests run these statements in DuckDB and
 compare them with the Spark jobs.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_BLOCKS = ("unified_trips", "clean_trips")
+_BLOCKS = ("unified_trips", "kept_trips")
 
 
 def _text(name: str) -> str:

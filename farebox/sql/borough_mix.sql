@@ -4,5 +4,5 @@ SELECT pickup_borough,
        COUNT(*) FILTER (WHERE trip_type = 'green') AS green,
        COUNT(*) FILTER (WHERE trip_type = 'fhv') AS fhv,
        COUNT(*) AS total
-FROM clean_trips WHERE pickup_borough IS NOT NULL
+FROM kept_trips WHERE pickup_borough IS NOT NULL
 GROUP BY pickup_borough ORDER BY total DESC, pickup_borough

@@ -1,4 +1,4 @@
 -- Clean trips per pickup borough, busiest first.
 SELECT pickup_borough, COUNT(*) AS trips
-FROM clean_trips WHERE pickup_borough IS NOT NULL
+FROM kept_trips WHERE pickup_borough IS NOT NULL
 GROUP BY pickup_borough ORDER BY trips DESC, pickup_borough

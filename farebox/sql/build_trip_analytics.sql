@@ -1,2 +1,2 @@
 -- The analytical table as a bag of rows.
-SELECT * FROM clean_trips
+SELECT * FROM kept_trips

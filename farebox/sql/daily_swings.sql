@@ -1,6 +1,6 @@
 -- The twenty dates with the largest change against the previous date with trips.
 WITH daily AS (
-  SELECT pickup_date, COUNT(*) AS trips FROM clean_trips GROUP BY pickup_date
+  SELECT pickup_date, COUNT(*) AS trips FROM kept_trips GROUP BY pickup_date
 ), changes AS (
   SELECT pickup_date, trips, LAG(trips) OVER (ORDER BY pickup_date) AS prev_day_trips
   FROM daily

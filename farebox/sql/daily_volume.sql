@@ -1,2 +1,2 @@
 -- Clean trips per pickup date.
-SELECT pickup_date, COUNT(*) AS trips FROM clean_trips GROUP BY pickup_date ORDER BY pickup_date
+SELECT pickup_date, COUNT(*) AS trips FROM kept_trips GROUP BY pickup_date ORDER BY pickup_date

@@ -1,4 +1,4 @@
 -- Trips by hour and type on 2025-03-09.
 SELECT pickup_hour, trip_type, COUNT(*) AS trips
-FROM clean_trips WHERE pickup_date = DATE '2025-03-09'
+FROM kept_trips WHERE pickup_date = DATE '2025-03-09'
 GROUP BY pickup_hour, trip_type ORDER BY pickup_hour, trip_type

@@ -1,3 +1,3 @@
 -- Clean trips per weekday, Sunday first.
 SELECT pickup_dayofweek, ANY_VALUE(pickup_dayname) AS dayname, COUNT(*) AS trips
-FROM clean_trips GROUP BY pickup_dayofweek ORDER BY pickup_dayofweek
+FROM kept_trips GROUP BY pickup_dayofweek ORDER BY pickup_dayofweek

@@ -1,7 +1,7 @@
 -- Average fare per whole-mile distance bin, 0 to 30 miles.
 SELECT CAST(floor(trip_distance) AS BIGINT) AS distance_mi_bin, COUNT(*) AS trips,
        round(AVG(fare_amount) * 100.0) / 100.0 AS avg_fare
-FROM clean_trips
+FROM kept_trips
 WHERE trip_type IN ('yellow', 'green') AND trip_distance BETWEEN 0 AND 30
 GROUP BY distance_mi_bin
 ORDER BY distance_mi_bin

@@ -1,2 +1,2 @@
 -- Clean trips per hour of day.
-SELECT pickup_hour, COUNT(*) AS trips FROM clean_trips GROUP BY pickup_hour ORDER BY pickup_hour
+SELECT pickup_hour, COUNT(*) AS trips FROM kept_trips GROUP BY pickup_hour ORDER BY pickup_hour

@@ -1,3 +1,3 @@
 -- Clean trips per hour of day, weekday and weekend apart.
 SELECT pickup_hour, day_type, COUNT(*) AS trips
-FROM clean_trips GROUP BY pickup_hour, day_type ORDER BY pickup_hour, day_type
+FROM kept_trips GROUP BY pickup_hour, day_type ORDER BY pickup_hour, day_type

@@ -1,2 +1,2 @@
 -- The analytical table once all streamed input is processed.
-SELECT * FROM clean_trips
+SELECT * FROM kept_trips

@@ -1,5 +1,5 @@
 -- The hundred longest metered trips over 20 miles.
-SELECT * FROM clean_trips
+SELECT * FROM kept_trips
 WHERE trip_type IN ('yellow', 'green') AND trip_distance > 20
 ORDER BY trip_distance DESC, pickup_datetime
 LIMIT 100

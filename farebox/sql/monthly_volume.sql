@@ -1,3 +1,3 @@
 -- Clean trips per pickup month and type.
 SELECT pickup_month, trip_type, COUNT(*) AS trips
-FROM clean_trips GROUP BY pickup_month, trip_type ORDER BY pickup_month, trip_type
+FROM kept_trips GROUP BY pickup_month, trip_type ORDER BY pickup_month, trip_type

@@ -1,2 +1,2 @@
 -- A refreshed month over a table built from the same input equals the full build.
-SELECT * FROM clean_trips
+SELECT * FROM kept_trips

@@ -1,4 +1,4 @@
 -- First and last pickup date and the number of distinct months.
 SELECT MIN(pickup_date) AS min_pickup_date, MAX(pickup_date) AS max_pickup_date,
        CAST(COUNT(DISTINCT pickup_month) AS BIGINT) AS distinct_months
-FROM clean_trips
+FROM kept_trips

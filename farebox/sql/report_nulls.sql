@@ -6,4 +6,4 @@ SELECT COUNT(*) AS rows_total,
        COUNT(*) FILTER (WHERE fare_amount IS NULL) AS null_fare,
        COUNT(*) FILTER (WHERE dropoff_datetime IS NULL) AS null_dropoff_ts,
        COUNT(*) FILTER (WHERE tip_rate IS NULL) AS null_tip_rate
-FROM clean_trips
+FROM kept_trips

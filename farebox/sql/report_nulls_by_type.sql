@@ -2,6 +2,6 @@
 SELECT trip_type,
        COUNT(*) FILTER (WHERE trip_distance IS NULL) AS null_distance,
        COUNT(*) FILTER (WHERE fare_amount IS NULL) AS null_fare
-FROM clean_trips
+FROM kept_trips
 GROUP BY trip_type
 ORDER BY trip_type

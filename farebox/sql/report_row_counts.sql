@@ -1,6 +1,6 @@
 -- Clean trips per type with each type's share.
 SELECT trip_type, COUNT(*) AS num_rows,
        round(100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER () * 100.0) / 100.0 AS pct_of_total
-FROM clean_trips
+FROM kept_trips
 GROUP BY trip_type
 ORDER BY num_rows DESC, trip_type

@@ -1,6 +1,6 @@
 -- Per feed: raw rows, kept rows, dropped rows and shares.
 WITH raw AS (SELECT trip_type, COUNT(*) AS raw_rows FROM unified_trips GROUP BY trip_type),
-     kept AS (SELECT trip_type, COUNT(*) AS final_rows FROM clean_trips GROUP BY trip_type)
+     kept AS (SELECT trip_type, COUNT(*) AS final_rows FROM kept_trips GROUP BY trip_type)
 SELECT r.trip_type, r.raw_rows,
        round(100.0::DOUBLE * r.raw_rows / SUM(r.raw_rows) OVER () * 100.0) / 100.0 AS raw_pct,
        COALESCE(k.final_rows, 0) AS final_rows,

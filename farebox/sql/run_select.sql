@@ -1,3 +1,3 @@
 -- Trips per pickup borough, the question the ad-hoc run answers.
-SELECT pickup_borough, COUNT(*) AS trips FROM clean_trips
+SELECT pickup_borough, COUNT(*) AS trips FROM kept_trips
 WHERE pickup_borough IS NOT NULL GROUP BY pickup_borough ORDER BY trips DESC

@@ -1,2 +1,2 @@
 -- With no scope set, every clean trip.
-SELECT * FROM clean_trips
+SELECT * FROM kept_trips

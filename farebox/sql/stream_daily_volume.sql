@@ -1,3 +1,3 @@
 -- Clean trips per pickup date and type.
 SELECT pickup_date, trip_type, COUNT(*) AS trips
-FROM clean_trips GROUP BY pickup_date, trip_type ORDER BY pickup_date, trip_type
+FROM kept_trips GROUP BY pickup_date, trip_type ORDER BY pickup_date, trip_type

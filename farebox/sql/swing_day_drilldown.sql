@@ -1,6 +1,6 @@
 -- Trips by hour and type on the date with the largest day-over-day change.
 WITH daily AS (
-  SELECT pickup_date, COUNT(*) AS trips FROM clean_trips GROUP BY pickup_date
+  SELECT pickup_date, COUNT(*) AS trips FROM kept_trips GROUP BY pickup_date
 ), changes AS (
   SELECT pickup_date,
          CAST(trips - LAG(trips) OVER (ORDER BY pickup_date) AS DOUBLE)
@@ -10,5 +10,5 @@ WITH daily AS (
   SELECT pickup_date FROM changes ORDER BY abs(change) DESC NULLS LAST, pickup_date LIMIT 1
 )
 SELECT pickup_hour, trip_type, COUNT(*) AS trips
-FROM clean_trips WHERE pickup_date IN (SELECT pickup_date FROM top_day)
+FROM kept_trips WHERE pickup_date IN (SELECT pickup_date FROM top_day)
 GROUP BY pickup_hour, trip_type ORDER BY pickup_hour, trip_type

@@ -4,7 +4,7 @@ SELECT trip_type,
        round(100.0::DOUBLE * AVG(tip_rate) * 100.0) / 100.0 AS avg_tip_pct_of_fare,
        COUNT(*) FILTER (WHERE tip_amount > 0) AS trips_with_tip,
        COUNT(*) AS card_trips
-FROM clean_trips
+FROM kept_trips
 WHERE trip_type IN ('yellow', 'green') AND payment_type = 1
 GROUP BY trip_type
 ORDER BY trip_type

@@ -1,6 +1,6 @@
 -- The fifteen busiest directed borough pairs.
 SELECT pickup_borough, dropoff_borough, COUNT(*) AS trips
-FROM clean_trips WHERE pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL
+FROM kept_trips WHERE pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL
 GROUP BY pickup_borough, dropoff_borough
 ORDER BY trips DESC, pickup_borough, dropoff_borough
 LIMIT 15

@@ -1,6 +1,6 @@
 -- The ten busiest dropoff zones.
 SELECT dropoff_zone, dropoff_borough, COUNT(*) AS trips
-FROM clean_trips WHERE dropoff_zone IS NOT NULL
+FROM kept_trips WHERE dropoff_zone IS NOT NULL
 GROUP BY dropoff_zone, dropoff_borough
 ORDER BY trips DESC, dropoff_zone, dropoff_borough NULLS LAST
 LIMIT 10

@@ -1,6 +1,6 @@
 -- The ten busiest pickup zones.
 SELECT pickup_zone, pickup_borough, COUNT(*) AS trips
-FROM clean_trips WHERE pickup_zone IS NOT NULL
+FROM kept_trips WHERE pickup_zone IS NOT NULL
 GROUP BY pickup_zone, pickup_borough
 ORDER BY trips DESC, pickup_zone, pickup_borough NULLS LAST
 LIMIT 10

@@ -1,7 +1,7 @@
 -- The five busiest pickup zones within each pickup borough.
 WITH counted AS (
   SELECT pickup_borough, pickup_zone, COUNT(*) AS trip_count
-  FROM clean_trips
+  FROM kept_trips
   WHERE pickup_borough IS NOT NULL AND pickup_zone IS NOT NULL
   GROUP BY pickup_borough, pickup_zone
 ), ranked AS (

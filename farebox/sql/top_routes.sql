@@ -1,6 +1,6 @@
 -- The ten most common directed routes by zone name.
 SELECT pickup_zone, dropoff_zone, COUNT(*) AS trips
-FROM clean_trips WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
+FROM kept_trips WHERE pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
 GROUP BY pickup_zone, dropoff_zone
 ORDER BY trips DESC, pickup_zone, dropoff_zone
 LIMIT 10

@@ -1,7 +1,7 @@
 -- The ten most common routes within each metered type.
 WITH counted AS (
   SELECT trip_type, pickup_zone, dropoff_zone, COUNT(*) AS trip_count
-  FROM clean_trips
+  FROM kept_trips
   WHERE trip_type IN ('yellow', 'green') AND pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
   GROUP BY trip_type, pickup_zone, dropoff_zone
 ), ranked AS (

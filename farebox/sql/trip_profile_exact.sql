@@ -8,7 +8,7 @@ SELECT trip_type, COUNT(*) AS trips,
        quantile_disc(fare_amount, 0.5) AS median_fare,
        round(AVG(fare_amount) * 100.0) / 100.0 AS mean_fare,
        round(AVG(total_amount) * 100.0) / 100.0 AS mean_total
-FROM clean_trips
+FROM kept_trips
 WHERE trip_type IN ('yellow', 'green')
 GROUP BY trip_type
 ORDER BY trip_type

@@ -1,6 +1,6 @@
 -- Clean trips per type with each type's percentage share.
 SELECT trip_type, COUNT(*) AS trips,
        round(100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER () * 100.0) / 100.0 AS pct
-FROM clean_trips
+FROM kept_trips
 GROUP BY trip_type
 ORDER BY trips DESC, trip_type

@@ -1,5 +1,5 @@
 -- Trips, days seen and average trips per day, weekday against weekend.
 SELECT day_type, COUNT(*) AS trips, COUNT(DISTINCT pickup_date) AS num_days,
        round(CAST(COUNT(*) AS DOUBLE) / COUNT(DISTINCT pickup_date)) AS avg_trips_per_day
-FROM clean_trips
+FROM kept_trips
 GROUP BY day_type
