@@ -197,6 +197,19 @@ def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
     return stored(model, "word-probabilities"), house
 
 
+def _frequent(model: DataFrame) -> DataFrame:
+    """At most ``FREQUENT`` words, the most frequent ones: all above a count that a small histogram gives."""
+    step = F.floor(F.log2("n") * 16).cast("int")
+    sizes = model.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # at most 1,024 rows
+    total, least = 0, None
+    for r in sizes:
+        total += r["count"]
+        if total > FREQUENT:
+            break
+        least = r["step"]
+    return model.where(F.lit(False) if least is None else step >= least)
+
+
 def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
     """Scores of every row of ``docs`` under a fitted model.
 
@@ -207,7 +220,7 @@ def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
     """
     train_tokens = float(house.customers.sum())
     below = train_tokens + 0.5 * (house.words + 1)
-    top = model.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = _frequent(model).toArrow()
     ids = top["word"].to_numpy()
     order = np.argsort(ids)
     ids = ids[order]
