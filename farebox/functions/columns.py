@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Full English weekday names, indexed by Spark's dayofweek (1 Sunday .. 7 Saturday).
@@ -83,6 +83,22 @@ def count_where(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+# In a table of summed-up trips: how many trips a row stands for.
+ROWS = "_rows"
+
+
+def count_rows(df: DataFrame, cond: Column | None = None) -> Column:
+    """Count the trips of ``df`` (where ``cond`` is true), also if :func:`sum_up` has made it."""
+    if ROWS not in df.columns:
+        return F.count(F.lit(1)) if cond is None else count_where(cond)
+    return F.coalesce(F.sum(F.col(ROWS) if cond is None else F.when(cond, F.col(ROWS))), F.lit(0))
+
+
+def sum_up(df: DataFrame, *keys: str) -> DataFrame:
+    """One row for each combination of ``keys``, with the number of trips that it stands for."""
+    return df.groupBy(*keys).agg(count_rows(df).alias(ROWS))
+
+
 def weekday_name(dayofweek: str | Column) -> Column:
     """Weekday name for a 1 (Sunday) .. 7 (Saturday) day number; NULL for NULL."""
     day = col_of(dayofweek)

@@ -9,6 +9,9 @@ number is bounded by the grouping keys (dates of a year, hours, zones).
 
 ``trips`` always counts rows; repeated rows each count.  Rounding is half away
 from zero.  Top-k results break ties by their group keys, ascending.
+
+The analyses that only count also take trips summed up by
+:func:`~farebox.functions.columns.sum_up`, so several of them can share one scan.
 """
 
 from __future__ import annotations
@@ -18,7 +21,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import count_where, round_half_away, rounded_ratio, share_pct, wall_clock, weekday_name
+from farebox.functions.columns import (
+    ROWS,
+    count_rows,
+    count_where,
+    round_half_away,
+    rounded_ratio,
+    share_pct,
+    wall_clock,
+    weekday_name,
+)
 from farebox.functions.stats import approx_median, exact_lower_median
 from farebox.schemas import METERED_TYPES
 from farebox.session import work_root
@@ -30,7 +42,7 @@ def _whole() -> Window:
 
 
 def _count(df: DataFrame, *keys: str, name: str = "trips") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*keys).agg(count_rows(df).alias(name))
 
 
 def _metered(t: DataFrame) -> DataFrame:
@@ -238,10 +250,10 @@ def borough_mix(t: DataFrame) -> DataFrame:
     located = t.where(F.col("pickup_borough").isNotNull())
     tt = F.col("trip_type")
     return located.groupBy("pickup_borough").agg(
-        count_where(tt == "yellow").alias("yellow"),
-        count_where(tt == "green").alias("green"),
-        count_where(tt == "fhv").alias("fhv"),
-        F.count(F.lit(1)).alias("total"),
+        count_rows(t, tt == "yellow").alias("yellow"),
+        count_rows(t, tt == "green").alias("green"),
+        count_rows(t, tt == "fhv").alias("fhv"),
+        count_rows(t).alias("total"),
     ).orderBy(F.desc("total"), "pickup_borough")
 
 
@@ -286,11 +298,12 @@ def zone_imbalance(t: DataFrame, zones: DataFrame, n: int = 25) -> DataFrame:
                 F.struct(F.col("pu_location_id").alias("loc"), F.lit(True).alias("is_pickup")),
                 F.struct(F.col("do_location_id").alias("loc"), F.lit(False).alias("is_pickup")),
             )
-        ).alias("e")
-    ).select("e.loc", "e.is_pickup")
+        ).alias("e"),
+        *[c for c in t.columns if c == ROWS],
+    ).select("e.*", *[c for c in t.columns if c == ROWS])
     counts = ends.where(F.col("loc").isNotNull()).groupBy("loc").agg(
-        count_where(F.col("is_pickup")).alias("_pu"),
-        count_where(~F.col("is_pickup")).alias("_do"),
+        count_rows(ends, F.col("is_pickup")).alias("_pu"),
+        count_rows(ends, ~F.col("is_pickup")).alias("_do"),
     )
     joined = zones.select("LocationID", "Zone", "Borough").join(
         counts, F.col("LocationID") == F.col("loc"), "left"

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import count_where, elapsed_seconds, share_pct, wall_clock
+from farebox.functions.columns import count_rows, count_where, elapsed_seconds, share_pct, wall_clock
 from farebox.operators.cleaning import DAY_SECONDS, is_clean, year_bounds
 from farebox.schemas import METERED_TYPES
 
@@ -133,7 +133,7 @@ def retention_report(u: DataFrame, year: int = 2025, max_seconds: int = DAY_SECO
 
 def report_row_counts(t: DataFrame) -> DataFrame:
     """trip_type, num_rows, pct_of_total (2 dp); largest first."""
-    counts = t.groupBy("trip_type").agg(F.count(F.lit(1)).alias("num_rows"))
+    counts = t.groupBy("trip_type").agg(count_rows(t).alias("num_rows"))
     return counts.select(
         "trip_type", "num_rows", share_pct("num_rows", F.sum("num_rows").over(Window.partitionBy())).alias("pct_of_total")
     ).orderBy(F.desc("num_rows"), "trip_type")
@@ -148,25 +148,28 @@ def report_date_coverage(t: DataFrame) -> DataFrame:
     )
 
 
+# Columns whose NULLs are counted after a build, by the name of their counter.
+NULL_COUNTERS = {
+    "null_pickup_borough": "pickup_borough",
+    "null_dropoff_borough": "dropoff_borough",
+    "null_distance": "trip_distance",
+    "null_fare": "fare_amount",
+    "null_dropoff_ts": "dropoff_datetime",
+    "null_tip_rate": "tip_rate",
+}
+
+
 def report_nulls(t: DataFrame) -> DataFrame:
     """One row: rows_total and NULL counts of six columns."""
-    checks = [
-        ("null_pickup_borough", "pickup_borough"),
-        ("null_dropoff_borough", "dropoff_borough"),
-        ("null_distance", "trip_distance"),
-        ("null_fare", "fare_amount"),
-        ("null_dropoff_ts", "dropoff_datetime"),
-        ("null_tip_rate", "tip_rate"),
-    ]
     return t.agg(
-        F.count(F.lit(1)).alias("rows_total"),
-        *[count_where(F.col(c).isNull()).alias(name) for name, c in checks],
+        count_rows(t).alias("rows_total"),
+        *[count_rows(t, F.col(c).isNull()).alias(name) for name, c in NULL_COUNTERS.items()],
     )
 
 
 def report_nulls_by_type(t: DataFrame) -> DataFrame:
     """trip_type, null_distance, null_fare; by type ascending."""
     return t.groupBy("trip_type").agg(
-        count_where(F.col("trip_distance").isNull()).alias("null_distance"),
-        count_where(F.col("fare_amount").isNull()).alias("null_fare"),
+        count_rows(t, F.col("trip_distance").isNull()).alias("null_distance"),
+        count_rows(t, F.col("fare_amount").isNull()).alias("null_fare"),
     ).orderBy("trip_type")

@@ -443,11 +443,7 @@ def run_analysis_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def acceptance_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer the four acceptance questions over the analytical rows.
-
-    Four column-pruned passes over the raw feeds cost less than writing the
-    whole table for them; the full suite, with many more analyses, stores it.
-    """
+    """Answer the four acceptance questions from one pass over the raw feeds."""
     return suites.as_report(suites.acceptance_suite(_clean(spark, folder)))
 
 

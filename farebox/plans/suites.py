@@ -11,7 +11,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,58 +20,80 @@ from farebox.operators import analyses as A
 from farebox.operators import quality as Q
 from farebox.operators.cleaning import DAY_SECONDS, clean_trips
 from farebox.operators.enrich import enrich
-from farebox.functions.columns import wall_clock
+from farebox.functions.columns import sum_up, wall_clock
 from farebox.plans.build import unified
 from farebox.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_NAMES, struct_of
+from farebox.session import work_root
 from farebox.sources.feeds import TripSources
 from farebox.sources.tables import PARTITION_COLUMN, read_analytics, replace_dates
 
 
+# What the counting analyses group by: when trips start, and where they lead.
+TIMES = ("pickup_date", "pickup_month", "pickup_dayofweek", "day_type", "pickup_hour", "trip_type")
+PLACES = ("pu_location_id", "pickup_zone", "pickup_borough", "do_location_id", "dropoff_zone", "dropoff_borough", "trip_type")
+
+
+def _summed_up(t: DataFrame, *keys: str) -> DataFrame:
+    """Trips summed up by ``keys`` in one scan and checkpointed for all analyses that read them.
+
+    The result has at most a row for each combination of keys, however many trips there are.
+    """
+    work_root(t.sparkSession)
+    return sum_up(t, *keys).checkpoint(eager=True)
+
+
 def analysis_suite(t: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """Every fixed analysis: volume, time patterns, zones and routes, fares and tips, anomalies."""
-    plain: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "volume_by_type": A.volume_by_type,
-        "monthly_volume": A.monthly_volume,
-        "daily_volume": A.daily_volume,
-        "weekday_vs_weekend": A.weekday_vs_weekend,
-        "day_of_week_volume": A.day_of_week_volume,
-        "hourly_volume": A.hourly_volume,
-        "hourly_volume_by_day_type": A.hourly_volume_by_day_type,
-        "borough_volume": A.borough_volume,
-        "top_pickup_zones": A.top_pickup_zones,
-        "top_dropoff_zones": A.top_dropoff_zones,
-        "top_borough_pairs": A.top_borough_pairs,
-        "top_routes": A.top_routes,
-        "trip_profile": A.trip_profile,
-        "tip_behavior": A.tip_behavior,
-        "fare_by_distance": A.fare_by_distance,
-        "borough_mix": A.borough_mix,
-        "daily_swings": A.daily_swings,
-        "swing_day_drilldown": A.swing_day_drilldown,
+    """Every fixed analysis: volume, time patterns, zones and routes, fares and tips, anomalies.
+
+    Two scans serve all analyses that count trips; those of fares and distances read the trips.
+    """
+    times, places = _summed_up(t, *TIMES), _summed_up(t, *PLACES)
+    return {
+        "volume_by_type": A.volume_by_type(times),
+        "monthly_volume": A.monthly_volume(times),
+        "daily_volume": A.daily_volume(times),
+        "weekday_vs_weekend": A.weekday_vs_weekend(times),
+        "day_of_week_volume": A.day_of_week_volume(times),
+        "hourly_volume": A.hourly_volume(times),
+        "hourly_volume_by_day_type": A.hourly_volume_by_day_type(times),
+        "borough_volume": A.borough_volume(places),
+        "top_pickup_zones": A.top_pickup_zones(places),
+        "top_dropoff_zones": A.top_dropoff_zones(places),
+        "top_borough_pairs": A.top_borough_pairs(places),
+        "top_routes": A.top_routes(places),
+        "trip_profile": A.trip_profile(t),
+        "tip_behavior": A.tip_behavior(t),
+        "fare_by_distance": A.fare_by_distance(t),
+        "borough_mix": A.borough_mix(places),
+        "daily_swings": A.daily_swings(times),
+        "swing_day_drilldown": A.swing_day_drilldown(times),
+        "zone_imbalance": A.zone_imbalance(places, zones),
     }
-    out = {name: fn(t) for name, fn in plain.items()}
-    out["zone_imbalance"] = A.zone_imbalance(t, zones)
-    return out
 
 
 def acceptance_suite(t: DataFrame) -> dict[str, DataFrame]:
-    """The four acceptance questions: trips per borough, busiest pickup zones,
+    """The four acceptance questions, from one scan: trips per borough, busiest pickup zones,
     trips by hour of day, most common routes."""
+    counts = _summed_up(t, "pickup_borough", "pickup_zone", "dropoff_zone", "pickup_hour")
     return {
-        "borough_volume": A.borough_volume(t),
-        "top_pickup_zones": A.top_pickup_zones(t),
-        "hourly_volume": A.hourly_volume(t),
-        "top_routes": A.top_routes(t),
+        "borough_volume": A.borough_volume(counts),
+        "top_pickup_zones": A.top_pickup_zones(counts),
+        "hourly_volume": A.hourly_volume(counts),
+        "top_routes": A.top_routes(counts),
     }
 
 
 def post_build_suite(t: DataFrame) -> dict[str, DataFrame]:
-    """Checks after a build: counts by type, date coverage, NULL counts overall and by type."""
+    """Checks after a build, from one scan: counts by type, date coverage, NULL counts overall and by type."""
+    # Only whether a checked column has a value matters, so its values become one.
+    has_value = [F.when(F.col(c).isNotNull(), F.lit(True)).alias(c) for c in Q.NULL_COUNTERS.values()]
+    checked = t.select("trip_type", "pickup_date", "pickup_month", *has_value)
+    counts = _summed_up(checked, *checked.columns)
     return {
-        "report_row_counts": Q.report_row_counts(t),
-        "report_date_coverage": Q.report_date_coverage(t),
-        "report_nulls": Q.report_nulls(t),
-        "report_nulls_by_type": Q.report_nulls_by_type(t),
+        "report_row_counts": Q.report_row_counts(counts),
+        "report_date_coverage": Q.report_date_coverage(counts),
+        "report_nulls": Q.report_nulls(counts),
+        "report_nulls_by_type": Q.report_nulls_by_type(counts),
     }
 
 

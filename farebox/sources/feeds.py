@@ -16,6 +16,8 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -70,27 +72,30 @@ def align_to_layout(df: DataFrame, target: T.StructType) -> DataFrame:
 
 
 
-def _schema_groups(spark: SparkSession, paths: list[str]) -> dict[str, list[tuple[str, DataFrame]]]:
-    """Group paths by physical schema, reading each path's footers only once.
+def _agreeing(spark: SparkSession, paths: list[str], files: list[str]) -> list[tuple[list[str], DataFrame]]:
+    """Split ``files``, those under ``paths``, into stretches that agree on all column types.
 
-    A path holding several files is checked with a merged-schema read (the
-    footers are read in parallel); only if its files disagree on a type is it
-    split file by file.
+    Spark merges the schemas of many files on the executors.  If that fails, each half of
+    the files is tried by itself.  Types change between months rather than from file
+    to file, so a long list takes few such reads.
     """
-    groups: dict[str, list[tuple[str, DataFrame]]] = {}
+    try:
+        return [(paths, spark.read.option("mergeSchema", "true").parquet(*paths))]
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error) or len(files) == 1:
+            raise
+    half = len(files) // 2
+    return [part for some in (files[:half], files[half:]) for part in _agreeing(spark, some, some)]
+
+
+def _schema_groups(spark: SparkSession, paths: list[str]) -> dict[str, list[tuple[list[str], DataFrame]]]:
+    """Group paths, or the files under them where those disagree, by physical schema."""
+    groups: dict[str, list[tuple[list[str], DataFrame]]] = {}
     for p in paths:
         df = spark.read.parquet(p)
-        files = df.inputFiles()
-        if len(files) <= 1:
-            groups.setdefault(df.schema.json(), []).append((p, df))
-            continue
-        try:
-            merged = spark.read.option("mergeSchema", "true").parquet(p)
-            groups.setdefault(merged.schema.json(), []).append((p, merged))
-        except Exception:  # the files of this path disagree on a column type
-            for f in sorted(files):
-                one = spark.read.parquet(f)
-                groups.setdefault(one.schema.json(), []).append((f, one))
+        files = sorted(df.inputFiles())
+        for members, scan in [([p], df)] if len(files) <= 1 else _agreeing(spark, [p], files):
+            groups.setdefault(scan.schema.json(), []).append((members, scan))
     return groups
 
 
@@ -110,7 +115,7 @@ def read_drifted_files(
         if len(members) == 1:
             scan = members[0][1]
         else:
-            scan = spark.read.schema(T.StructType.fromJson(json.loads(physical))).parquet(*[p for p, _ in members])
+            scan = spark.read.schema(T.StructType.fromJson(json.loads(physical))).parquet(*[p for some, _ in members for p in some])
         parts.append(align_to_layout(scan, schema))
     out = parts[0]
     for part in parts[1:]:

@@ -79,6 +79,21 @@ def test_one_folder_with_drifted_files(spark, tmp_path):
     assert rows == [(1, 3), (2, 3)]
 
 
+def test_many_files_that_drift_in_the_middle_take_one_scan_per_layout(spark, tmp_path):
+    # Made-up monthly files of one feed; three in the middle store the count as double.
+    from pyspark.sql import types as T
+
+    folder = tmp_path / "feed"
+    for month in range(9):
+        kind = "double" if 3 <= month < 6 else "bigint"
+        one = spark.range(1).selectExpr(f"{month}L AS VendorID", f"CAST({month} AS {kind}) AS passenger_count")
+        one.coalesce(1).write.parquet(str(folder / f"m{month}"))
+    target = T.StructType([T.StructField("VendorID", T.LongType()), T.StructField("passenger_count", T.LongType())])
+    df = read_drifted_files(spark, str(folder / "*"), target)
+    assert sorted(tuple(r) for r in df.collect()) == [(month, month) for month in range(9)]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
 def test_build_from_a_zone_csv_matches_the_parquet_lookup(spark, data_dir, tmp_path):
     import pyarrow.parquet as pq
 

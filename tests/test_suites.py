@@ -8,8 +8,9 @@ from collections import Counter
 from compare import bag_diff
 from farebox.operators import adhoc as N
 from farebox.operators import analyses as A
+from farebox.operators import quality as Q
 from farebox.plans import jobs, suites
-from farebox.plans.build import build_trip_analytics
+from farebox.plans.build import build_trip_analytics, clean_enriched
 from farebox.sources.feeds import TripSources
 
 
@@ -68,6 +69,19 @@ def test_suites_round_trip_each_analysis(spark, data_dir, tmp_path):
     ]
 
 
+def test_shared_counts_give_each_report_its_own_rows(spark, data_dir):
+    t = clean_enriched(sources := TripSources.from_folder(spark, str(data_dir / "odd")))
+    shared = suites.analysis_suite(t, sources.zones) | suites.acceptance_suite(t) | suites.post_build_suite(t)
+    alone = {name: getattr(Q if name.startswith("report_") else A, name) for name in shared if name != "zone_imbalance"}
+    for name, analysis in alone.items():
+        direct = analysis(t)
+        assert shared[name].dtypes == direct.dtypes, name
+        assert not bag_diff(shared[name].collect(), direct.collect()), name
+    assert shared["zone_imbalance"].collect() == A.zone_imbalance(t, sources.zones).collect()
+    for name in ("hourly_volume", "top_routes", "borough_mix", "report_nulls"):
+        assert "FileScan" not in shared[name]._jdf.queryExecution().executedPlan().toString(), name
+
+
 def test_post_build_report_covers_all_checks(spark, data_dir):
     report = jobs.post_build_report(spark, str(data_dir / "sf0.001"))
     names = Counter(r["analysis"] for r in report.collect())
