@@ -17,8 +17,11 @@ The analyses that only count also take trips summed up by
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import (
@@ -366,3 +369,38 @@ def swing_day_drilldown(t: DataFrame) -> DataFrame:
         .select("pickup_hour", "trip_type", "trips")
         .orderBy("pickup_hour", "trip_type")
     )
+
+
+# The federal holidays of 2025.
+HOLIDAYS = tuple(
+    dt.date(2025, month, day)
+    for month, day in ((1, 1), (1, 20), (2, 17), (5, 26), (6, 19), (7, 4), (9, 1), (10, 13), (11, 11), (11, 27), (12, 25))
+)
+
+
+def holiday_effect(t: DataFrame, holidays: Sequence[dt.date] = HOLIDAYS) -> DataFrame:
+    """holiday, day_before_trips, trips, day_after_trips, pct_on_day, pct_after; one row per holiday.
+
+    ``pct_on_day`` is the change from the day before to the holiday, ``pct_after``
+    that from the holiday to the day after, both to 1 decimal and NULL when the
+    earlier day has no trips.  Only the days around the holidays are read and
+    counted; what is joined has one row per day.
+    """
+    near = {(h, offset): h + dt.timedelta(days=offset) for h in holidays for offset in (-1, 0, 1)}
+    pickup = F.col("pickup_datetime")
+    # As pickup-time ranges, the days reach the scans of the raw feeds as well.
+    ranges = [(pickup >= wall_clock(h - dt.timedelta(days=1))) & (pickup < wall_clock(h + dt.timedelta(days=2))) for h in holidays]
+    daily = _count(t.where(F.col("pickup_date").isin(*set(near.values())) & reduce(or_, ranges)), "pickup_date")
+    days = t.sparkSession.createDataFrame([(h, offset, day) for (h, offset), day in near.items()], "holiday date, offset int, pickup_date date")
+
+    def trips_at(offset: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("offset") == offset, F.col("trips"))), F.lit(0))
+
+    counts = days.join(daily, "pickup_date", "left").groupBy("holiday").agg(
+        trips_at(-1).alias("day_before_trips"), trips_at(0).alias("trips"), trips_at(1).alias("day_after_trips")
+    )
+    return counts.select(
+        "*",
+        rounded_ratio(F.col("trips") - F.col("day_before_trips"), "day_before_trips", 1, times=100).alias("pct_on_day"),
+        rounded_ratio(F.col("day_after_trips") - F.col("trips"), "trips", 1, times=100).alias("pct_after"),
+    ).orderBy("holiday")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import count_rows, count_where, elapsed_seconds, share_pct, wall_clock
+from farebox.functions.text import trim_ws
 from farebox.operators.cleaning import DAY_SECONDS, is_clean, year_bounds
 from farebox.schemas import METERED_TYPES
 
@@ -87,6 +88,29 @@ def audit_fhv(u: DataFrame, pickup_range: PickupRange | None = None) -> DataFram
     return fhv.agg(F.count(F.lit(1)).alias("fhv_rows"), *_named(_fhv_counters()))
 
 
+def fhv_location_gaps(u: DataFrame) -> DataFrame:
+    """Per dispatching base: for-hire trips, and how many lack a pickup zone, a dropoff zone or either.
+
+    Base numbers are compared without case and padding; rows without one form the
+    group with ``base`` NULL.  ``gap_pct`` is the share of the base's trips with a gap,
+    ``pct_of_all_gaps`` the base's share of all such trips (NULL if there are none).
+    """
+    fhv = u.where(F.col("trip_type") == "fhv")
+    no_pickup, no_dropoff = F.col("pu_location_id").isNull(), F.col("do_location_id").isNull()
+    gaps = fhv.groupBy(F.nullif(F.upper(trim_ws(F.col("dispatching_base_num"))), F.lit("")).alias("base")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        count_where(no_pickup).alias("null_pickup"),
+        count_where(no_dropoff).alias("null_dropoff"),
+        count_where(no_pickup | no_dropoff).alias("null_location"),
+    )
+    all_gaps = F.sum("null_location").over(Window.partitionBy())  # one row per base, not per trip
+    return gaps.select(
+        "*",
+        share_pct("null_location", "trips").alias("gap_pct"),
+        share_pct("null_location", all_gaps).alias("pct_of_all_gaps"),
+    ).orderBy(F.desc("null_location"), "base")
+
+
 def data_quality_audit(
     u: DataFrame, year: int = 2025, max_miles: float = 100.0, pickup_range: PickupRange | None = None
 ) -> DataFrame:

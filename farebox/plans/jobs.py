@@ -25,6 +25,7 @@ from farebox.operators import cleaning as C
 from farebox.operators import conform as U
 from farebox.operators import enrich as E
 from farebox.operators import quality as Q
+from farebox.operators import revenue as R
 from farebox.operators import scoping as S
 from farebox.plans import build as B
 from farebox.plans import suites
@@ -266,6 +267,11 @@ def audit_fhv(spark: SparkSession, folder: str) -> DataFrame:
     return Q.audit_fhv(_unified(spark, folder))
 
 
+def fhv_location_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dispatching base: raw for-hire trips that lack a pickup or dropoff zone, with shares."""
+    return Q.fhv_location_gaps(conform_fhv(spark, folder))
+
+
 def data_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The whole pre-cleaning audit, one row per feed."""
     return Q.data_quality_audit(_unified(spark, folder))
@@ -447,6 +453,21 @@ def acceptance_questions(spark: SparkSession, folder: str) -> DataFrame:
     return suites.as_report(suites.acceptance_suite(_clean(spark, folder)))
 
 
+def holiday_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips on each federal holiday, the day before and the day after, with the changes."""
+    return A.holiday_effect(_clean_without_zones(spark, folder))
+
+
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What metered trips earned per month and type, and how many totals don't add up."""
+    return R.monthly_revenue(_clean_without_zones(spark, folder))
+
+
+def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Metered refunds with the clean trips that they cancel."""
+    return R.match_refunds(_unified(spark, folder))
+
+
 # --- ad-hoc SQL --------------------------------------------------------------------
 
 def parse_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,6 +485,11 @@ def screen_logged_replies(spark: SparkSession, folder: str) -> DataFrame:
     return N.screen_logged_replies(read_replies(spark, _f(folder, REPLIES_FILE)))
 
 
+def score_model_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: replies declined, refused and accepted, and accepted ones that break a query rule."""
+    return N.score_model_replies(read_replies(spark, _f(folder, REPLIES_FILE)))
+
+
 def run_select(spark: SparkSession, folder: str) -> DataFrame:
     """Screen and run one question's SQL over the analytical rows (one pass over the raw feeds)."""
     return N.run_select(spark, BOROUGH_QUESTION, _clean(spark, folder))

@@ -1,0 +1,16 @@
+-- Trips around the federal holidays, looked up day by day.
+WITH holidays AS (
+  SELECT CAST('2025-' || unnest(['01-01', '01-20', '02-17', '05-26', '06-19', '07-04', '09-01', '10-13', '11-11', '11-27', '12-25']) AS DATE) AS holiday
+), daily AS (
+  SELECT pickup_date, COUNT(*) AS n FROM kept_trips GROUP BY pickup_date
+), counts AS (
+  SELECT holiday,
+         coalesce((SELECT n FROM daily WHERE pickup_date = holiday - 1), 0) AS day_before_trips,
+         coalesce((SELECT n FROM daily WHERE pickup_date = holiday), 0) AS trips,
+         coalesce((SELECT n FROM daily WHERE pickup_date = holiday + 1), 0) AS day_after_trips
+  FROM holidays
+)
+SELECT *,
+       round(100.0::DOUBLE * (trips - day_before_trips) / nullif(day_before_trips, 0), 1) AS pct_on_day,
+       round(100.0::DOUBLE * (day_after_trips - trips) / nullif(trips, 0), 1) AS pct_after
+FROM counts

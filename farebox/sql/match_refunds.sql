@@ -1,0 +1,18 @@
+-- Refunds joined with the clean trips of the opposite fare.
+WITH refunds AS (
+  SELECT trip_type, vendor_id, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id,
+         -fare_amount AS refunded_fare, COUNT(*) AS refunds
+  FROM unified_trips
+  WHERE trip_type <> 'fhv' AND fare_amount < 0
+  GROUP BY ALL
+), matched AS (
+  SELECT r.*, COUNT(k.trip_type) AS charges
+  FROM refunds r
+  LEFT JOIN kept_trips k
+    ON k.trip_type = r.trip_type AND k.pickup_datetime = r.pickup_datetime AND k.fare_amount = r.refunded_fare
+   AND k.vendor_id IS NOT DISTINCT FROM r.vendor_id
+   AND k.dropoff_datetime IS NOT DISTINCT FROM r.dropoff_datetime
+   AND k.pu_location_id = r.pu_location_id AND k.do_location_id = r.do_location_id
+  GROUP BY ALL
+)
+SELECT *, least(refunds, charges) AS cancelled_trips FROM matched

@@ -1,0 +1,15 @@
+-- Revenue of metered trips by month and type; a trip's parts are summed as a list, in whole cents.
+WITH trips AS (
+  SELECT *, list_sum([fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+                      congestion_surcharge, airport_fee, cbd_congestion_fee, ehail_fee]) AS parts
+  FROM kept_trips
+  WHERE trip_type IN ('yellow', 'green')
+), sums AS (
+  SELECT pickup_month, trip_type, COUNT(*) AS trips, SUM(COLUMNS('_amount$|^extra$|_tax$|_surcharge$|_fee$')),
+         COUNT(*) FILTER (WHERE round(100 * total_amount) <> round(100 * parts)) AS unbalanced_trips
+  FROM trips
+  GROUP BY pickup_month, trip_type
+)
+SELECT pickup_month, trip_type, trips, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+       congestion_surcharge, airport_fee, cbd_congestion_fee, ehail_fee, total_amount, unbalanced_trips
+FROM sums

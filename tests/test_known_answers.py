@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from builders import fhv, green, yellow, zones
 from farebox.operators import analyses as A
 from farebox.operators import quality as Q
+from farebox.operators import revenue as R
 from farebox.operators import scoping as S
 from farebox.operators.conform import unify_trips
 from farebox.operators.enrich import add_zones
@@ -103,3 +104,45 @@ def test_no_rejected_trips_is_an_empty_table(spark, tmp_path):
 def test_hourly_volume_joins_nothing(spark, data_dir):
     plan = A.hourly_volume(clean_without_zones(TripSources.from_folder(spark, str(data_dir / "sf0.001"))))
     assert "Join" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refunds_cancel_at_most_one_trip_each(spark):
+    refund = {"fare_amount": -10.0, "total_amount": -13.5}
+    u = unify_trips(
+        yellow(spark, {}, {}, {}, refund, refund, {**refund, "PULocationID": None}, {**refund, "fare_amount": -7.0}, {"VendorID": None}, {**refund, "VendorID": None}),
+        green(spark, {}),
+        fhv(spark, {}),
+    )
+    found = R.match_refunds(u).select("vendor_id", "pu_location_id", "refunded_fare", "refunds", "charges", "cancelled_trips")
+    assert sorted(rows(found), key=str) == [(2, 4, 10.0, 2, 3, 2), (2, 4, 7.0, 1, 0, 0), (2, None, 10.0, 1, 0, 0), (None, 4, 10.0, 1, 1, 1)]
+
+
+def test_revenue_adds_up_or_is_reported(spark):
+    balanced = {"total_amount": 16.75}  # 10 + 0.5 + 0.5 + 2 + 0.5 + 2.5 + 0.75
+    sources = TripSources(yellow(spark, balanced, {**balanced, "extra": None}, {}), green(spark, {}), fhv(spark, {}), zones(spark))
+    got = {r.trip_type: r for r in R.monthly_revenue(clean_without_zones(sources)).collect()}
+    assert set(got) == {"yellow", "green"}
+    y = got["yellow"]
+    assert (y.pickup_month, y.trips, y.fare_amount, y.extra, y.ehail_fee, y.total_amount, y.unbalanced_trips) == (3, 3, 30.0, 1.0, None, 47.0, 2)
+    assert (got["green"].trips, got["green"].airport_fee, got["green"].unbalanced_trips) == (1, None, 0)
+
+
+def test_holidays_against_the_days_around_them(spark):
+    counts = {"2025-07-03": 150, "2025-07-04": 200, "2025-07-05": 180, "2025-12-31": 9, "2025-01-02": 5}
+    days = [(day,) for day, n in counts.items() for _ in range(n)]
+    trips = spark.createDataFrame(days, "day string").selectExpr("cast(day as date) AS pickup_date", "cast(day as timestamp_ntz) AS pickup_datetime")
+    got = {str(r.holiday): tuple(r)[1:] for r in A.holiday_effect(trips).collect()}
+    assert len(got) == 11
+    assert got["2025-07-04"] == (150, 200, 180, 33.3, -10.0)
+    assert got["2025-01-01"] == (0, 0, 5, None, None)
+    assert got["2025-12-25"] == (0, 0, 0, None, None)
+
+
+def test_bases_that_leave_out_zones(spark):
+    located = {"PUlocationID": 1, "DOlocationID": 999}
+    u = unify_trips(
+        yellow(spark, {"PULocationID": None}),
+        green(spark, {}),
+        fhv(spark, {"dispatching_base_num": " b1\t"}, {"dispatching_base_num": "B1", **located}, {"dispatching_base_num": "B1", "PUlocationID": 1}, {"dispatching_base_num": None}, {"dispatching_base_num": " "}, {"dispatching_base_num": "B2", **located}),
+    )
+    assert rows(Q.fhv_location_gaps(u)) == [(None, 2, 2, 2, 2, 100.0, 50.0), ("B1", 3, 1, 2, 2, 66.67, 50.0), ("B2", 1, 0, 0, 0, 0.0, 0.0)]
