@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -186,6 +187,12 @@ class PieceCodec:
         return (text[1:] if text[:1] == b" " else text).decode("utf-8", "replace_each_byte")
 
 
+@lru_cache(maxsize=1)
+def _codec(model: bytes) -> PieceCodec:
+    """The codec of a Python worker, which keeps its tables and words from one task to the next."""
+    return PieceCodec(model)
+
+
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``ids``, ``decoded`` and ``agrees`` of every row of ``docs``.
 
@@ -198,7 +205,7 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        codec = _codec(model)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):  # bounds the memory of a batch of long texts
                 batch = whole.slice(at, 500)
