@@ -52,9 +52,20 @@ def miss_probability(shingles: int, window: int) -> float:
     return (1 - common / (window + shingles - common)) ** BANDS
 
 
+def placed_words(text: str) -> tuple[list[bytes], list[int]]:
+    """The words of a text in lower case, without punctuation at their edges, and the place of each.
+
+    Punctuation that stands alone, such as the comment mark before each line of a file header,
+    is no word but counts in the places.
+    """
+    stripped = [w.strip(EDGES) for w in text.encode().lower().split()]
+    places = [i for i, w in enumerate(stripped) if w]
+    return [stripped[i] for i in places], places
+
+
 def words_of(text: str) -> list[bytes]:
-    """The words of a text in lower case, without punctuation at their edges; a word of punctuation alone is empty."""
-    return [w.strip(EDGES) for w in text.encode().lower().split()]
+    """The words of a text as ``placed_words`` gives them."""
+    return placed_words(text)[0]
 
 
 def shingle_hashes(words: list[bytes]) -> np.ndarray:
@@ -127,9 +138,11 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
             found = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
-                matches = index.matches(shingle_hashes(words_of(text)))
+                words, at = placed_words(text)
+                matches = index.matches(shingle_hashes(words))
                 if matches:
-                    places = [m.span() for m in re.finditer(r"[^\x20\x09-\x0d]+", text)]
+                    spans = [m.span() for m in re.finditer(r"[^\x20\x09-\x0d]+", text)]
+                    places = [spans[i] for i in at]
                     for i, first, last, share in matches:
                         end = places[min(last + SHINGLE, len(places)) - 1][1]
                         found.append((doc_id, index.names[i], i, places[first][0], end, share))

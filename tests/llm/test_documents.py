@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -199,6 +200,15 @@ def test_licence_notices(spark):
     assert all(license_scan.miss_probability(len(index.shingles[i]), 2 * size) < 1e-6 for size, those in index.by_size.items() for i in those)
 
 
+@pytest.mark.parametrize("mark", ["# ", " * ", "// "])
+def test_licence_notices_in_comments(spark, mark):
+    long = [(i, t) for i, (_, t) in enumerate(license_scan.TEMPLATES) if len(t) > 80]
+    texts = [(i, "int x;\n" + "\n".join(mark + line for line in textwrap.wrap(t, 60)) + "\nint y;") for i, t in long]
+    found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    spans = {r.doc_id: dict(texts)[r.doc_id][r.start : r.end] for r in found if r.template == r.doc_id and r.containment == 1}
+    assert spans == {i: t[len("int x;\n" + mark) : -len("\nint y;")] for i, t in texts}
+
+
 def test_edited_texts_stay_alike(docs, rows):
     got = syncmers.compare_with_edits(docs.where("doc_id <> 28 OR doc_id IS NULL")).collect()  # 28 comes three times
     order = sorted(((i is not None, i or 0, t or "") for i, t, *_ in rows if i != 28))
