@@ -203,12 +203,24 @@ def test_licence_notices(spark):
 @pytest.mark.parametrize("mark", ["# ", " * ", "// "])
 def test_licence_notices_in_comments(spark, mark):
     long = [(i, t) for i, (_, t) in enumerate(license_scan.TEMPLATES) if len(t) > 80]
-    texts = [(i, "int x;\n" + "\n".join(mark + line for line in textwrap.wrap(t, 60)) + "\nint y;") for i, t in long]
+    texts = [(i, "int x;\n" + "\n".join(mark + line for line in textwrap.wrap(t, 60, break_on_hyphens=False)) + "\nint y;") for i, t in long]
     found = license_scan.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     spans = {r.doc_id: dict(texts)[r.doc_id][r.start : r.end] for r in found if r.template == r.doc_id and r.containment == 1}
     assert spans == {i: t[len("int x;\n" + mark) : -len("\nint y;")] for i, t in texts}
 
 
+def test_licence_families_and_versions():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    names = lambda text: [index.names[i] for i, *_ in index.matches(license_scan.words_of(text))]
+    gnu = "This work is licensed under the GNU {}General Public License, version {}. "
+    assert names(gnu.format("", 2) + gnu.format("", 3) + gnu.format("", 3)) == ["GPL-2.0", "GPL-3.0", "GPL-3.0"]
+    assert names(gnu.format("Lesser ", "2.1") + gnu.format("Affero ", 3)) == ["LGPL-2.1", "AGPL-3.0"]
+    assert names(gnu.format("", 9)) == names("Licensed under the Apache License, Version 7.0.") == []
+    assert names("This is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.") == ["CC-BY-SA-4.0"]
+    assert all(names(text) == [name] for name, text in license_scan.TEMPLATES)
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "CC0-1.0", "Unlicense"} < set(index.names)
+
+
 def test_edited_texts_stay_alike(docs, rows):
     got = syncmers.compare_with_edits(docs.where("doc_id <> 28 OR doc_id IS NULL")).collect()  # 28 comes three times
     order = sorted(((i is not None, i or 0, t or "") for i, t, *_ in rows if i != 28))
