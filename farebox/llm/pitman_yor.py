@@ -1,13 +1,14 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Words are dishes and their occurrences customers.  The context of a word is the last of a few very
-common words before it (which tells much about language and topic); each context is a restaurant
-whose customers sit down at tables by the Chinese restaurant process, and every table is a customer of
-the one parent restaurant that all contexts share.  Numbers of tables are drawn by Gibbs sampling and
+Words are dishes and their occurrences customers.  Every word is also a restaurant, in which the
+words right after it sit down at tables by the Chinese restaurant process, and every table is a customer
+of the one parent restaurant that all contexts share.  Numbers of tables are drawn by Gibbs sampling and
 averaged, which averages the predictive probabilities, as these are linear in them.
 
-All dishes of all restaurants are kept, one row for each distinct word of the corpus.  Only
-the most frequent ones travel to every task; the others meet the texts in a join.
+A text's log probability is a sum over its words and its pairs of neighbours: what a word
+has as a dish of the parent restaurant and as a context that passes customers on to it, and what a
+pair gains when training has seen it.  So one table of words and pairs scores all texts.  Only its most
+frequent rows travel to every task; the others meet the texts in a join.
 """
 
 from __future__ import annotations
@@ -24,65 +25,54 @@ from pyspark.sql import functions as F
 
 from farebox.llm.tables import read_table, stored
 
-CONTEXTS = 16  # the start of a text and the 15 most common words
-FREQUENT = 200_000  # words whose probabilities are sent to every task: 16 MB
+FREQUENT = 1_000_000  # words and pairs that are sent to every task: 24 MB
 CHUNK = 1_000_000  # tokens that are counted at once
 STRENGTH = 1.0
-BURN_IN, SAMPLES = 4, 6
-END = 0  # the id of the token that ends every text
-
-COUNTS = [f"n{u}" for u in range(CONTEXTS)]
-SHARES = [f"s{u}" for u in range(CONTEXTS)]
+ROUNDS, SAMPLES = 2, 6
+END = 0  # the id of the token that ends every text, and of the context in which the next one starts
 
 
 def token_ids(text: str | None) -> np.ndarray:
-    """Ids of the words of a text, A-Z in lower case, and of its end.
-
-    An id is a 64-bit hash whose last four bits are left free for a context.
-    """
+    """Ids of the words of a text, A-Z in lower case, and of its end: even 64-bit hashes."""
     words = (text or "").encode().lower().split()
     ids = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(0)), np.uint64, len(words)).view(np.int64)
-    return np.append(ids & ~(CONTEXTS - 1), END)
+    return np.append(ids & ~1, END)
 
 
-def contexts_of(ids: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The restaurant of each token: 1 + the place of the last earlier word in ``common`` (ascending), or 0."""
-    if not len(common):
-        return np.zeros(len(ids), np.int64)
-    place = np.minimum(np.searchsorted(common, ids), len(common) - 1)
-    own = np.where(common[place] == ids, place + 1, 0)
-    last = np.maximum.accumulate(np.where(own > 0, np.arange(len(ids)), -1))
-    return np.r_[0, np.where(last >= 0, own[last], 0)[:-1]]
+def before(ids: np.ndarray) -> np.ndarray:
+    """The context of each token: the token before it, or ``END`` at the start of a text."""
+    return np.r_[END, ids[:-1]]
 
 
-def _counted(docs: DataFrame, common: np.ndarray | None) -> DataFrame:
-    """Tokens counted in stretches of ``CHUNK``: ``key`` (id and context) and ``n``.
+def pair_ids(previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Ids of pairs of neighbours: odd 64-bit hashes."""
+    x = (previous.view(np.uint64) ^ np.uint64(0x5851F42D4C957F2D)) * np.uint64(0x9E3779B97F4A7C15)
+    x = ((x ^ (x >> np.uint64(32))) + ids.view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))).view(np.int64) | 1
 
-    Without ``common``, only the thousand commonest words of each stretch, to choose contexts from.
-    """
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """Pairs of neighbours counted in stretches of ``CHUNK`` tokens: ``previous``, ``word`` and ``n``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def count(parts: list[np.ndarray]) -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(parts), return_counts=True)
-            if common is None:
-                top = np.argsort(-n, kind="stable")[:1000]
-                keys, n = keys[top], n[top]
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
+            ids, previous = np.concatenate(parts), np.concatenate(list(map(before, parts)))
+            _, first, n = np.unique(pair_ids(previous, ids), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays(list(map(pa.array, (previous[first], ids[first], n.astype(np.int64)))), ["previous", "word", "n"])
 
         held: list[np.ndarray] = []
         size = 0
         for batch in batches:
             for text in batch.column(0):
-                ids = token_ids(text.as_py())
-                held.append(ids[:-1] if common is None else ids | contexts_of(ids, common))
-                size += len(ids)
+                held.append(token_ids(text.as_py()))
+                size += len(held[-1])
                 if size >= CHUNK:
                     yield count(held)
                     held, size = [], 0
         if held:
             yield count(held)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "key long, n long")
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "previous long, word long, n long")
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -107,98 +97,93 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random:
 
 @dataclass(frozen=True)
 class Restaurants:
-    """Totals of the model: per context its customers and tables, overall the distinct words and both discounts."""
+    """Totals of the model: customers and tables of all contexts, distinct words and both discounts."""
 
-    common: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
+    customers: int
+    tables: float
     words: int
     discount: float
     parent_discount: float
 
-    def parent(self, tables: np.ndarray) -> np.ndarray:
-        """Probability in the parent restaurant of a dish that is served at ``tables`` tables."""
-        return (tables - self.parent_discount) / (STRENGTH + self.tables.sum())
-
     @property
-    def escape(self) -> np.ndarray:
-        """Per context, the probability that the next customer's dish comes from the parent restaurant."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
+    def unknown(self) -> float:
+        """The probability in the parent restaurant of any word that training has not seen."""
+        return (STRENGTH + self.parent_discount * self.words) / (STRENGTH + self.tables)
 
-    @property
-    def unknown(self) -> np.ndarray:
-        """Per context, the probability of any word that training has not seen."""
-        return self.escape * (STRENGTH + self.parent_discount * self.words) / (STRENGTH + self.tables.sum())
 
+def _discount(once: float | None, twice: float | None) -> float:
+    """The discount estimated from how many counts are one and how many are two."""
+    once, twice = once or 0, twice or 0
+    return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
 
-def _seated(words: DataFrame, house: Restaurants, seed: int) -> DataFrame:
-    """Average numbers of tables after Gibbs sweeps: ``word`` and t0, t1, ... per context.
 
-    In each sweep every dish leaves its restaurants and sits down again, given how the parent
-    restaurant serves it after the last sweep.
-    """
-    names = [f"t{u}" for u in range(CONTEXTS)]
+def _totals(words: DataFrame, discount: float) -> Restaurants:
+    once, twice = F.sum((F.col("served") < 1.5).cast("long")), F.sum(F.col("served").between(1.5, 2.5).cast("long"))
+    customers, tables, n, *few = words.agg(F.sum("n"), F.sum("served"), F.count("*"), once, twice).first()
+    return Restaurants(customers or 0, tables or 0.0, n, discount, _discount(*few))
+
+
+def _with_words(pairs: DataFrame, words: DataFrame, house: Restaurants) -> DataFrame:
+    """``pairs`` with ``parent``, the word's probability in the parent restaurant, and the context's ``tables``."""
+    parent = (F.col("served") - house.parent_discount) / (STRENGTH + house.tables)
+    contexts = words.select(F.col("word").alias("previous"), "tables")
+    return pairs.join(words.select("word", parent.alias("parent")), "word").join(contexts, "previous")
+
+
+def _seated(pairs: DataFrame, discount: float, seed: int) -> DataFrame:
+    """``previous``, ``word``, ``n`` and ``t``, the average number of tables over several seatings."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]], axis=1)
-            n = np.nan_to_num(n.astype(float))
-            # Seeded by the words themselves, so that a repeated task draws the same again.
-            random = np.random.default_rng([seed, int(batch.column(0)[0].as_py()) & (2**63 - 1)])
-            row, context = np.nonzero(n)
-            customers = n[row, context]
-            tables, total = np.ones(len(row)), np.zeros(len(row))
-            weight = STRENGTH + house.discount * house.tables[context]
-            for sweep in range(BURN_IN + SAMPLES):
-                served = np.bincount(row, tables, len(n))
-                tables = seat(customers, weight * house.parent(served)[row], house.discount, random)
-                total += tables if sweep >= BURN_IN else 0
-            average = np.zeros(n.shape)
-            average[row, context] = total / SAMPLES
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, average.T.copy())], ["word", *names])
-
-    return words.select("word", *COUNTS).mapInArrow(run, ", ".join(["word long", *(f"{t} double" for t in names)]))
+            n, parent, tables = (c.to_numpy() for c in batch.columns[2:])
+            random = np.random.default_rng([seed, int(batch.column(1)[0].as_py()) & (2**63 - 1)])
+            new_table = (STRENGTH + discount * tables) * parent
+            t = sum(seat(n, new_table, discount, random) for _ in range(SAMPLES)) / SAMPLES
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(t)], ["previous", "word", "n", "t"])
+
+    return pairs.select("previous", "word", "n", "parent", "tables").mapInArrow(run, "previous long, word long, n long, t double")
 
 
 def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
-    """Seat all tokens of ``docs``; returns the words with their probabilities, and the totals.
+    """Seat all tokens of ``docs``; returns the words and pairs with their probabilities, and the totals.
 
-    The table has ``word``, its count ``n``, its probability ``parent`` in the parent restaurant, and per
-    context the share of customers that it keeps there (NULL where it does not occur).
+    The table has ``key`` (the id of a word or a pair) and its count ``n``.  Words have ``parent``, their
+    probability in the parent restaurant, and ``escape``, the probability that the dish after them comes
+    from there.  Pairs have ``gain``, the log10 of how much likelier they are than by these two alone.
     """
-    common = _counted(docs, None).groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(CONTEXTS - 1)
-    common = np.array(sorted(r["key"] for r in common.collect()), np.int64)
-    context = F.col("key").bitwiseAND(F.lit(CONTEXTS - 1))
-    per_context = [F.sum(F.when(context == u, F.col("n"))).alias(c) for u, c in enumerate(COUNTS)]
-    word = F.col("key").bitwiseAND(F.lit(~(CONTEXTS - 1)))
-    words = stored(_counted(docs, common).groupBy(word.alias("word")).agg(*per_context), "word-counts")
-
-    some = lambda value: sum((F.coalesce((F.col(c) == value).cast("long"), F.lit(0)) for c in COUNTS[1:]), F.coalesce((F.col("n0") == value).cast("long"), F.lit(0)))
-    totals = words.agg(F.count("*"), F.sum(some(1)), F.sum(some(2)), *[F.sum(c) for c in COUNTS], *[F.count(c) for c in COUNTS]).first()
-    numbers = np.array([x or 0 for x in totals], float)
-    discount = float(np.clip(numbers[1] / max(numbers[1] + 2 * numbers[2], 1), 0.1, 0.95))
-    house = Restaurants(common, numbers[3 : 3 + CONTEXTS], numbers[3 + CONTEXTS :], int(numbers[0]), discount, discount)
-    tables = [f"t{u}" for u in range(CONTEXTS)]
-    for round_ in range(2):  # the first round finds out how many tables the restaurants have in all
-        seated = stored(_seated(words, house, seed + round_), "seated")
-        served = sum((F.col(t) for t in tables[1:]), F.col("t0"))
-        sums = seated.agg(*[F.sum(t) for t in tables], F.sum((served < 1.5).cast("long")), F.sum(served.between(1.5, 2.5).cast("long"))).first()
-        sums = np.array([x or 0 for x in sums], float)
-        parent_discount = float(np.clip(sums[-2] / max(sums[-2] + 2 * sums[-1], 1), 0.1, 0.95))
-        house = Restaurants(common, house.customers, sums[:-2], house.words, discount, parent_discount)
-
-    shares = [
-        F.when(F.col(n).isNotNull(), ((F.col(n) - discount * F.col(t)) / float(STRENGTH + house.customers[u])).cast("float")).alias(s)
-        for u, (n, t, s) in enumerate(zip(COUNTS, tables, SHARES))
-    ]
-    count = sum((F.coalesce(c, F.lit(0)) for c in COUNTS[1:]), F.coalesce("n0", F.lit(0)))
-    parent = (served - parent_discount) / float(STRENGTH + house.tables.sum())
-    model = words.join(seated, "word").select("word", count.alias("n"), parent.alias("parent"), *shares)
-    return stored(model, "word-probabilities"), house
+    pairs = stored(_counted(docs).groupBy("previous", "word").agg(F.sum("n").alias("n")), "pair-counts")
+    discount = _discount(*pairs.agg(F.sum((F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long"))).first())
+    # Every token is a context as often as it is a dish, as the end of a text is the context of the next start.
+    served = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").cast("double").alias("served"))
+    contexts = pairs.groupBy(F.col("previous").alias("word")).agg(F.count("*").cast("double").alias("tables"))
+    least = words = stored(served.join(contexts, "word"), "word-counts")
+    house = _totals(words, discount)
+    for round_ in range(ROUNDS):  # each round seats the contexts' customers given the parent restaurant of the last one
+        seated = stored(_seated(_with_words(pairs.where("n > 1"), words, house), discount, seed + round_), "seated")
+        as_dish = seated.groupBy("word").agg(F.sum(F.col("t") - 1).alias("more_served"))
+        as_context = seated.groupBy(F.col("previous").alias("word")).agg(F.sum(F.col("t") - 1).alias("more_tables"))
+        more = lambda c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))).alias(c)
+        words = stored(least.join(as_dish, "word", "left").join(as_context, "word", "left").select("word", "n", more("served"), more("tables")), "words")
+        house = _totals(words, discount)
+
+    single = pairs.where("n = 1").withColumn("t", F.lit(1.0))
+    all_pairs = _with_words(single.unionByName(seated), words, house)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            previous, word, n, t, parent, tables = (c.to_numpy() for c in batch.columns)
+            gain = np.log10(1 + (n - discount * t) / ((STRENGTH + discount * tables) * parent))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (pair_ids(previous, word), n, gain))), ["key", "n", "gain"])
+
+    gains = all_pairs.select("previous", "word", "n", "t", "parent", "tables").mapInArrow(run, "key long, n long, gain double")
+    parent = (F.col("served") - house.parent_discount) / (STRENGTH + house.tables)
+    escape = (STRENGTH + discount * F.col("tables")) / (STRENGTH + F.col("n"))
+    of_words = words.select(F.col("word").alias("key"), "n", parent.alias("parent"), escape.alias("escape"))
+    return stored(of_words.unionByName(gains, allowMissingColumns=True), "probabilities"), house
 
 
 def _frequent(model: DataFrame) -> DataFrame:
-    """At most ``FREQUENT`` words, the most frequent ones: all above a count that a small histogram gives."""
+    """At most ``FREQUENT`` words and pairs, the most frequent ones: all above a count that a small histogram gives."""
     step = F.floor(F.log2("n") * 16).cast("int")
     sizes = model.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # at most 1,024 rows
     total, least = 0, None
@@ -218,32 +203,30 @@ def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
     (log10 probability under the model).  In both, all words that training has not seen share one
     outcome.  An empty or NULL text is scored by its end alone.
     """
-    train_tokens = float(house.customers.sum())
-    below = train_tokens + 0.5 * (house.words + 1)
-    top = _frequent(model).toArrow()
-    ids = top["word"].to_numpy()
-    order = np.argsort(ids)
-    ids = ids[order]
-    kept = np.stack([top[s].to_numpy() for s in SHARES], axis=1)[order] if len(ids) else np.zeros((0, CONTEXTS))
-    known = np.log10(np.nan_to_num(kept) + house.escape * top["parent"].to_numpy()[order][:, None]).astype(np.float32)
-    base = np.log10((top["n"].to_numpy()[order] + 0.5) / below)
-    tables = docs.sparkSession.sparkContext.broadcast((ids, known, base))
-    common = house.common
+    is_word = F.col("key").bitwiseAND(F.lit(1)) == 0
+    below = house.customers + 0.5 * (house.words + 1)
+    base = F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 0.5) / below)).otherwise(0.0)
+    # A word that training has not seen passes every customer on, and a pair that it has not seen gains nothing.
+    value = F.when(is_word, F.log10(F.coalesce("parent", F.lit(house.unknown)) * F.coalesce("escape", F.lit(1.0)))).otherwise(F.coalesce("gain", F.lit(0.0)))
+    top = _frequent(model).select("key", base.alias("base"), value.alias("value")).toArrow()
+    keys, bases, values = (top[c].to_numpy() for c in ("key", "base", "value"))
+    order = np.argsort(keys)
+    tables = docs.sparkSession.sparkContext.broadcast((keys[order], bases[order], values[order]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, known, base = tables.value
+        keys, bases, values = tables.value
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 sums, rare = [], []
                 for text in batch.column(2):
                     tokens = token_ids(text.as_py())
-                    context = contexts_of(tokens, common)
-                    place = np.minimum(np.searchsorted(ids, tokens), len(ids) - 1) if len(ids) else np.zeros(len(tokens), int)
-                    found = ids[place] == tokens if len(ids) else np.zeros(len(tokens), bool)
+                    wanted = np.r_[tokens, pair_ids(before(tokens), tokens)]
+                    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                    found = keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)
                     place = place[found]
-                    sums.append((len(tokens), len(place), base[place].sum(), known[place, context[found]].sum(dtype=float)))
-                    rare.append((tokens | context)[~found])
+                    sums.append((len(tokens), int(found[: len(tokens)].sum()), bases[place].sum(), values[place].sum()))
+                    rare.append(wanted[~found])
                 offsets = np.cumsum([0, *map(len, rare)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare)))
                 columns = [pa.array(c, t) for c, t in zip(zip(*sums), [pa.int64(), pa.int64(), pa.float64(), pa.float64()])]
@@ -253,23 +236,17 @@ def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
     schema = "row long, doc_id long, tokens long, known long, base double, score double, rare array<long>"
     partly = stored(rows.mapInArrow(run, schema), "partly-scored")
 
-    key = F.col("key")
-    rare = partly.select("row", F.explode("rare").alias("key")).select(
-        "row", key.bitwiseAND(F.lit(~(CONTEXTS - 1))).alias("word"), key.bitwiseAND(F.lit(CONTEXTS - 1)).cast("int").alias("context")
-    )
-    of_context = lambda values: F.array(*[F.lit(float(v)) for v in values])[F.col("context")]
-    own = F.coalesce(F.array(*SHARES)[F.col("context")].cast("double"), F.lit(0.0))
-    probability = F.coalesce(own + of_context(house.escape) * F.col("parent"), of_context(house.unknown))
-    rest = rare.join(model, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / below)).alias("more_base"),
-        F.sum(F.log10(probability)).alias("more_score"),
+    rare = partly.select("row", F.explode("rare").alias("key"))
+    rest = rare.join(model, "key", "left").groupBy("row").agg(
+        F.sum((is_word & F.col("n").isNotNull()).cast("long")).alias("more_known"),
+        F.sum(base).alias("more_base"),
+        F.sum(value).alias("more_score"),
     )
     return partly.drop("rare").join(rest, "row", "left").select(
         "doc_id",
         F.col("tokens").alias("n_tokens"),
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
+        F.lit(house.customers).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
         (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )

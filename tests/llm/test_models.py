@@ -71,10 +71,12 @@ def test_language_model_is_a_distribution_and_beats_word_frequencies(spark, docs
     texts = [(i, " ".join(rng.choice(tongues[i % 2]) + rng.choice(["", "", "", str(rng.randrange(500))]) for _ in range(80))) for i in range(300)]
     corpus = spark.createDataFrame(texts, "doc_id long, text string")
     model, house = pitman_yor.fit(corpus.where("doc_id < 200"))
-    words = model.collect()
-    for u in range(pitman_yor.CONTEXTS):
-        total = sum((r[f"s{u}"] or 0) + house.escape[u] * r.parent for r in words) + house.unknown[u]
-        assert total == pytest.approx(1, abs=1e-5)
+    table = {r.key: r for r in model.collect()}
+    words = np.array([k for k, r in table.items() if r.parent is not None])
+    for u in words:  # every word is a context of its own
+        gains = [table[k].gain if k in table else 0 for k in pitman_yor.pair_ids(np.full(len(words), u), words).tolist()]
+        total = sum(table[w].parent * 10**gain for w, gain in zip(words.tolist(), gains)) + house.unknown
+        assert table[int(u)].escape * total == pytest.approx(1, abs=1e-5)
 
     counts = Counter(w for i, t in texts if i < 200 for w in [*t.split(), None])
     n, v = sum(counts.values()), len(counts)
@@ -89,6 +91,15 @@ def test_language_model_is_a_distribution_and_beats_word_frequencies(spark, docs
     assert pitman_yor.score(no_docs, model, house).count() == 0
 
 
+def test_every_preceding_word_tells_what_follows(spark):
+    # Forty words, each of which is always followed by the same one.
+    rng = random.Random(6)
+    texts = [(i, " ".join(f"w{a} v{a}" for a in rng.choices(range(40), k=50))) for i in range(100)]
+    corpus = spark.createDataFrame(texts, "doc_id long, text string")
+    got = pitman_yor.score(corpus, *pitman_yor.fit(corpus)).collect()
+    assert all(r.score > 0.6 * r.base_score for r in got)
+
+
 def test_rare_words_are_scored_alike_by_the_join(spark, monkeypatch):
     corpus = spark.createDataFrame([(i, f"one two three w{i % 7} one") for i in range(50)], "doc_id long, text string")
     model, house = pitman_yor.fit(corpus)
