@@ -3,7 +3,8 @@
 A stretch of ``K`` characters is a closed syncmer when the smallest hash among its inner
 stretches of ``S`` characters lies at its first or last place.  That depends on nothing but the
 stretch itself, so texts that share a passage pick the same anchors in it wherever
-it lies.  A fingerprint keeps the anchors with the smallest hashes and their positions;
+it lies.  A fingerprint keeps a fixed share of the anchors, those with the smallest hashes, and
+their positions, so it grows with the text and shows shared passages of long texts too;
 two fingerprints are alike as far as their anchors agree and lie in the same order
 of distance from each other.
 """
@@ -24,7 +25,8 @@ from farebox.llm.tables import read_table
 S = 4
 WINDOW = 8
 K = S + WINDOW - 1
-ANCHORS = 64
+ANCHORS = 64  # kept of every text that has so many
+BELOW = np.uint64(1 << 61)  # all anchors with hashes up to this are kept: an eighth
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 
@@ -64,7 +66,7 @@ def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ``ANCHORS`` smallest anchor hashes, ascending, and their positions.
+    """The anchor hashes up to ``BELOW``, or the ``ANCHORS`` smallest if these are more, ascending, and their positions.
 
     An anchor that recurs counts each time, with a hash of its own for the second, third ...
     time, so that a repetitive text is judged by its length and not by its few words.
@@ -75,26 +77,36 @@ def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(hashes))
     time = place - np.maximum.accumulate(np.where(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)], place, 0))
     hashes, first = np.unique(_mixed(hashes + time.astype(np.uint64) * _MIX), return_index=True)
-    return hashes[:ANCHORS], positions[first[:ANCHORS]]
+    kept = _kept(hashes)
+    return hashes[:kept], positions[first[:kept]]
+
+
+def _kept(hashes: np.ndarray) -> int:
+    """How many of these ascending hashes a fingerprint keeps."""
+    return max(ANCHORS, int(np.searchsorted(hashes, BELOW, "right")))
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """How much of two texts is shared, from 0 to 1, judged by their fingerprints.
 
     Of the smallest hashes of both together, the share found in both at matching
-    positions: the shift between the texts is taken from the median anchor, and
+    positions: the shift between the texts is the one that most anchors agree on, and
     anchors count if they lie within ``K`` characters or a tenth of the distance
     of it.  Two empty texts are alike.
     """
     if not len(a[0]) or not len(b[0]):
         return float(len(a[0]) == len(b[0]))
-    union = np.union1d(a[0], b[0])[:ANCHORS]
+    union = np.union1d(a[0], b[0])
+    union = union[: _kept(union)]
     shared, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     shared, in_a, in_b = (x[: np.searchsorted(shared, union[-1], "right")] for x in (shared, in_a, in_b))
     if not len(shared):
         return 0.0
     shift = b[1][in_b] - a[1][in_a]
-    near = np.abs(shift - np.sort(shift)[len(shift) // 2]) <= np.maximum(K, a[1][in_a] / 10)
+    ascending = np.sort(shift)
+    agreeing = np.searchsorted(ascending, ascending + K, "right") - np.arange(len(shift))
+    most = int(np.argmax(agreeing))
+    near = np.abs(shift - ascending[most + agreeing[most] // 2]) <= np.maximum(K, a[1][in_a] / 10)
     return float(near.sum() / len(union))
 
 

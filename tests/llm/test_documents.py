@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import textwrap
 from collections import Counter, defaultdict
@@ -243,6 +244,16 @@ def test_syncmers_do_not_depend_on_their_surroundings():
     assert syncmers.likeness(one, syncmers.fingerprint("")) == 0.0
 
 
+def test_long_texts_show_a_shared_passage():
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n))
+    for _ in range(5):
+        passage = words(60)
+        a, b = (syncmers.fingerprint(f"{words(n)} {passage} {words(20_000 - n)}") for n in (3000, 15_000))
+        assert syncmers.likeness(a, b) > 0
+        assert syncmers.likeness(a, syncmers.fingerprint(words(20_000))) == 0
+
+
 def test_empty_table(no_docs):
     assert line_dedup.dedup_lines(no_docs).count() == 0
     assert simhash.near_duplicate_groups(no_docs).count() == 0
