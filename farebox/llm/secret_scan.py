@@ -25,15 +25,10 @@ PATTERNS = {
 }
 
 WINDOW = 20
-#: Character class, its characters, and the entropy in bits from which a window of 20 looks random.
+#: Character class, its characters, runs of it, and the entropy in bits from which a window of 20 looks random.
 CLASSES = {
-    "hex_entropy": ("0123456789abcdefABCDEF", r"(?<![0-9A-Za-z+/_-])[0-9a-fA-F]{20,}(?![0-9A-Za-z+/_-])", 3.0),
-    "base64_entropy": (
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
-        # not a run that is hexadecimal throughout
-        r"(?<![A-Za-z0-9+/_-])(?![0-9a-fA-F]+(?![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{20,}",
-        3.75,
-    ),
+    "hex_entropy": ("0123456789abcdefABCDEF", r"[0-9a-fA-F]{20,}", 3.0),
+    "base64_entropy": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", r"[A-Za-z0-9+/_-]{20,}", 3.75),
 }
 #: Strings that look random but are no secrets: placeholders, alphabets, digits in order.
 ALLOWED = r"(?i)example|placeholder|abcdefghij|0123456789|deadbeef"
@@ -100,33 +95,64 @@ def random_stretch(run: Column, alphabet: str, threshold: float, window: int = W
     return F.transform(F.array(codes), slide)[0]
 
 
-def _random_strings(text: Column, kind: str, allowed: str) -> Column:
-    """Spans of high entropy in runs of one character class, without those that ``allowed`` matches."""
-    alphabet, pattern, threshold = CLASSES[kind]
-    runs = F.filter(_matches(text, kind, pattern, 0, WINDOW), lambda span: ~span["string"].rlike(allowed))
+def _random_spans(runs: Column, kind: str) -> Column:
+    """The stretches of high entropy in ``runs``, as spans."""
+    alphabet, _, threshold = CLASSES[kind]
     measured = F.transform(runs, lambda s: F.struct(s.alias("run"), random_stretch(s["string"], alphabet, threshold).alias("at")))
     return F.transform(
         F.filter(measured, lambda m: m["at"]["first"] > 0),
-        lambda m: F.struct(
-            (m["run"]["start"] + m["at"]["first"] - 1).alias("start"),
-            m["run"]["kind"].alias("kind"),
-            (m["run"]["start"] + m["at"]["last"]).alias("end"),
-            F.substring(m["run"]["string"], m["at"]["first"], m["at"]["last"] - m["at"]["first"] + 1).alias("string"),
-        ),
+        lambda m: _part(m["run"], m["run"]["start"] + m["at"]["first"] - 1, m["run"]["start"] + m["at"]["last"], F.lit([*PATTERNS, *CLASSES].index(kind))),
     )
 
 
+def _part(run: Column, start: Column, end: Column, kind: Column) -> Column:
+    """The span of ``run`` from ``start`` to ``end``, which count from the start of the text."""
+    string = F.substring(run["string"], start - run["start"] + 1, end - start)
+    return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"), string.alias("string"))
+
+
+def _judged(run: Column) -> Column:
+    """Random strings in one run: its hexadecimal stretches by their own threshold, and the run as a whole.
+
+    Where both overlap, they make one span.
+    """
+    found = _matches(run["string"], "hex_entropy", CLASSES["hex_entropy"][1], 0, WINDOW)
+    placed = F.transform(found, lambda h: F.struct((h["start"] + run["start"]).alias("start"), h["kind"].alias("kind"), (h["end"] + run["start"]).alias("end"), h["string"].alias("string")))
+    mixed = F.filter(F.array(run), lambda r: ~r["string"].rlike("^[0-9a-fA-F]+$"))
+    both = F.struct(_random_spans(placed, "hex_entropy").alias("hex"), _random_spans(mixed, "base64_entropy").alias("whole"))
+
+    def merged(both: Column) -> Column:
+        overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+        def widened(whole: Column) -> Column:
+            touching = F.filter(both["hex"], lambda h: overlap(h, whole))
+            start = F.least(whole["start"], F.array_min(F.transform(touching, lambda h: h["start"])))
+            end = F.greatest(whole["end"], F.array_max(F.transform(touching, lambda h: h["end"])))
+            return _part(run, start, end, whole["kind"])
+
+        alone = F.filter(both["hex"], lambda h: ~F.exists(both["whole"], lambda whole: overlap(h, whole)))
+        return F.concat(alone, F.transform(both["whole"], widened))
+
+    return F.transform(F.array(both), merged)[0]
+
+
+def _random_strings(text: Column, allowed: str) -> Column:
+    """Spans of high entropy, without those in runs that ``allowed`` matches."""
+    runs = _matches(text, "base64_entropy", CLASSES["base64_entropy"][1], 0, WINDOW)
+    return F.flatten(F.transform(F.filter(runs, lambda run: ~run["string"].rlike(allowed)), _judged))
+
+
 def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     """``doc_id`` and ``secrets`` of every row: spans with ``start``, ``kind``, ``end`` and ``string``.
 
     ``kind`` is the place of the kind in ``KINDS``; starts count code points from 0 and
-    ends are exclusive.  Spans come by start, then kind, and may overlap across
-    kinds.  The allow-list ``allowed`` only suppresses finds by entropy.  An empty or
+    ends are exclusive.  Spans come by start, then kind.  Those of patterns may overlap
+    others.  The allow-list ``allowed`` only suppresses finds by entropy.  An empty or
     NULL text has no spans; repeated rows each get their row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     spans = [_matches(text, kind, *rule) for kind, rule in PATTERNS.items()]
-    spans += [_random_strings(text, kind, allowed) for kind in CLASSES]
+    spans.append(_random_strings(text, allowed))
     return docs.select("doc_id", F.array_sort(F.concat(*spans)).alias("secrets"))
 
 

@@ -133,6 +133,20 @@ def test_secrets_match_the_patterns_and_look_random(spark):
     assert sorted(r[0] for r in nine) == ["", "assign:0:50007"]
 
 
+def entropy_finds(spark, texts: list[str]) -> list[list[str]]:
+    """The strings found by entropy in each text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).orderBy("doc_id").collect()
+    return [[s.string for s in r.secrets if "entropy" in secret_scan.KINDS[s.kind]] for r in found]
+
+
+def test_hexadecimal_keys_behind_other_characters(spark):
+    key = "7F3A9C0E5B18D26447AC1F9E03B5D8620A7EC49B"  # made up for the test, as are the words before it
+    before = ["", "/", "-", "tok_", "key-", "https://host/path/"]
+    found = entropy_finds(spark, [f"see {b}{key} there" for b in before])
+    assert all(len(strings) == 1 and key in strings[0] for strings in found)
+
+
 def test_entropy_windows_match_a_recount(spark):
     import math
 
