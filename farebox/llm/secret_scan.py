@@ -136,10 +136,25 @@ def _judged(run: Column) -> Column:
     return F.transform(F.array(both), merged)[0]
 
 
+def _outside(run: Column, allowed: str) -> Column:
+    """What is left of ``run`` without the parts between separators in which ``allowed`` matches."""
+    part = rf"(?<![A-Za-z0-9])[A-Za-z0-9]*?(?:{allowed})[A-Za-z0-9]*"
+    pieces = F.arrays_zip(F.split(run["string"], part, -1).alias("rest"), F.regexp_extract_all(run["string"], F.lit(part), F.lit(0)).alias("part"))
+    start = F.struct(run["start"].alias("at"), F.filter(F.array(run), lambda _: F.lit(False)).alias("spans"))
+
+    def step(state: Column, piece: Column) -> Column:
+        end = state["at"] + F.char_length(piece["rest"])
+        span = F.struct(state["at"].alias("start"), run["kind"].alias("kind"), end.alias("end"), piece["rest"].alias("string"))
+        return F.struct((end + F.coalesce(F.char_length(piece["part"]), F.lit(0))).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    return F.filter(F.aggregate(pieces, start, step, lambda state: state["spans"]), lambda span: F.char_length(span["string"]) >= WINDOW)
+
+
 def _random_strings(text: Column, allowed: str) -> Column:
-    """Spans of high entropy, without those in runs that ``allowed`` matches."""
+    """Spans of high entropy outside the parts of runs that ``allowed`` names."""
     runs = _matches(text, "base64_entropy", CLASSES["base64_entropy"][1], 0, WINDOW)
-    return F.flatten(F.transform(F.filter(runs, lambda run: ~run["string"].rlike(allowed)), _judged))
+    pieces = F.flatten(F.transform(runs, lambda run: F.when(run["string"].rlike(allowed), _outside(run, allowed)).otherwise(F.array(run))))
+    return F.transform(F.array(pieces), lambda found: F.flatten(F.transform(found, _judged)))[0]
 
 
 def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
@@ -147,7 +162,8 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
 
     ``kind`` is the place of the kind in ``KINDS``; starts count code points from 0 and
     ends are exclusive.  Spans come by start, then kind.  Those of patterns may overlap
-    others.  The allow-list ``allowed`` only suppresses finds by entropy.  An empty or
+    others.  The allow-list ``allowed`` only suppresses finds by entropy, in
+    the part between separators (``+/_-``) that it matches.  An empty or
     NULL text has no spans; repeated rows each get their row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))

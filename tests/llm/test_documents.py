@@ -147,6 +147,13 @@ def test_hexadecimal_keys_behind_other_characters(spark):
     assert all(len(strings) == 1 and key in strings[0] for strings in found)
 
 
+def test_allowed_words_in_a_path_hide_no_key(spark):
+    key = "Zq8vT3xKp0Lw7RbYc5Nf2HsDj9Gm4WtE6uAi1BoX"  # made up for the test
+    shown, after, hidden = entropy_finds(spark, [f"//example-bucket/{key}", f"{key}/placeholder", f"/bucket/example{key}"])
+    assert len(shown) == len(after) == 1 and key in shown[0] and key in after[0]
+    assert not any(key in s for s in hidden)
+
+
 def test_entropy_windows_match_a_recount(spark):
     import math
 
