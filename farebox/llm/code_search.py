@@ -19,16 +19,16 @@ SEGMENT = 16
 def sign_codes(vectors: DataFrame, dimensions: int) -> DataFrame:
     """``vec_id`` and ``code``: the signs of ``embedding`` in segments of 16 bits.
 
-    A bit is set where the value is positive (NULL and NaN are not).  Rows without
-    an id or an embedding, or with fewer than ``dimensions`` values, have no code and drop out.
+    A bit is set where the value is positive (NULL and NaN are not), and unset beyond the end of
+    a shorter vector.  Rows without an id or without any values have no code and drop out.
     """
     value = F.col("embedding")
 
     def segment(start: int) -> Column:
-        bits = [F.when((value[i] > 0) & ~F.isnan(value[i]), 1 << (i - start)).otherwise(0) for i in range(start, min(start + SEGMENT, dimensions))]
+        bits = [F.when((F.get(value, F.lit(i)) > 0) & ~F.isnan(F.get(value, F.lit(i))), 1 << (i - start)).otherwise(0) for i in range(start, min(start + SEGMENT, dimensions))]
         return sum(bits[1:], bits[0])
 
-    usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") >= dimensions))
+    usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
     return usable.select("vec_id", F.array(*[segment(i) for i in range(0, dimensions, SEGMENT)]).alias("code"))
 
 
@@ -40,6 +40,9 @@ def hamming(a: str, b: str) -> Column:
 def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -> DataFrame:
     """The ``k`` nearest rows of ``codes`` for each row of ``queries`` (both ``vec_id``, ``code``).
 
+    Only the first ``segments`` segments are looked up.  Further ones can only add to a distance, so
+    the search stays exact, and segments that few vectors fill do not bring all codes together.
+
     Returns ``query_id``, ``rank``, ``vec_id``, ``distance``; equal distances rank by
     ``vec_id``, and a query is not its own neighbour.  Fewer than ``k`` rows come back
     only when there are no more.  Equal codes are searched once, and of equal codes only
@@ -49,7 +52,7 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -
     by_id = Window.partitionBy("code").orderBy("vec_id")
     first_ids = codes.distinct().withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= wanted)
     members = stored(first_ids.groupBy("code").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "codes")
-    index = stored(members.select("code", F.posexplode("code").alias("segment", "value")), "code-index")
+    index = stored(members.select("code", F.posexplode(F.slice("code", 1, segments)).alias("segment", "value")), "code-index")
     available = min(wanted, codes.distinct().limit(wanted).count())
     active = stored(queries.select(F.col("code").alias("query")).distinct(), "queries")
     done = None
@@ -57,7 +60,7 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -
     nearer = Window.partitionBy("query").orderBy("distance", "vec_id")
     for radius in range(SEGMENT + 1):
         flips = F.expr(f"filter(sequence(0, {(1 << SEGMENT) - 1}), f -> bit_count(f) = {radius})")  # a constant
-        probes = active.select("query", F.posexplode("query").alias("segment", "own"), flips.alias("flips"))
+        probes = active.select("query", F.posexplode(F.slice("query", 1, segments)).alias("segment", "own"), flips.alias("flips"))
         probes = probes.select("query", "segment", F.explode(F.transform("flips", lambda f: F.col("own").bitwiseXOR(f))).alias("value"))
         # Merge joins throughout: the tables grow with the corpus, and a broadcast in every round would fill the driver.
         hits = probes.join(index.hint("merge"), ["segment", "value"]).select("query", "code").distinct()
@@ -82,6 +85,8 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors, by sign code, of every vector whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
-    dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0] or SEGMENT
+    lengths = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("length")).count()
+    longest, commonest = lengths.agg(F.max("length"), F.max_by("length", F.struct("count", "length"))).first()
+    dimensions, usual = longest or SEGMENT, commonest or SEGMENT
     codes = stored(sign_codes(vectors, dimensions), "sign-codes")
-    return nearest_codes(codes.where("vec_id % 100 = 0"), codes, k=10, segments=-(-dimensions // SEGMENT))
+    return nearest_codes(codes.where("vec_id % 100 = 0"), codes, k=10, segments=-(-usual // SEGMENT))

@@ -132,3 +132,15 @@ def test_nearest_codes_equal_brute_force(spark):
     few = codes.where("vec_id < 3")
     assert code_search.nearest_codes(few, few, k=6, segments=3).count() == 6
     assert code_search.nearest_codes(few.limit(0), few.limit(0), k=6, segments=3).count() == 0
+
+
+def test_one_longer_vector_hides_no_others(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    vectors = [(i, rng.normal(size=64).tolist()) for i in range(250)]
+    odd = [(901, [-1.0] * 64 + [1.0]), (902, [1.0] * 3), (903, []), (904, None)]
+    found = []
+    for name, rows in [("even", vectors), ("odd", vectors + odd)]:
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+        found.append({(r.query_id, r["rank"]): r.distance for r in code_search.nearest_vectors(spark, f"{tmp_path}/{name}").collect()})
+    even, odd = found
+    assert len(even) == 30 and even.keys() == odd.keys() and all(odd[k] <= even[k] for k in even)
