@@ -151,13 +151,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, distance: int = 4) ->
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
+    """The rows of ``docs`` without near duplicates: exactly one row of each group stays.
 
-    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+    That is the one with the smallest ``doc_id``; a row without one stays only if its whole
+    group has none.  Rows are told apart by a number of their own, as ids may repeat.
     """
-    groups = near_duplicate_groups(docs, words, distance)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words, distance)
+    id_ = F.col("doc.doc_id").cast("long")
+    members = stored(groups.withColumnRenamed("doc_id", "row").join(numbered.select("row", id_.alias("id")), "row"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"))
+    gone = members.join(first, "component_id").where("row <> first").select("row")
+    return numbered.join(gone, "row", "left_anti").select("doc.*")
 
 
 def hex_digits(bits: Column) -> Column:

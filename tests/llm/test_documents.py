@@ -75,6 +75,17 @@ def test_near_duplicate_groups(docs, rows):
     assert ids == {None} | set(component.values())
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    same, other, third = (sentence(random.Random(i), 50) for i in range(3))
+    rows = [(1, same), (2, same), (2, other), (3, third), (3, third), (None, third), (None, ""), (None, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, same), (2, other), (3, third), (None, "")])
+
+
+def sentence(rng: random.Random, n: int) -> str:
+    return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+
+
 def test_chains_of_close_fingerprints(spark):
     # A dense group around one value, a chain of small steps, and values far apart.
     dense = [0x5555555555555555 ^ (1 << a) ^ (1 << b) for a in range(20) for b in range(20, 40)]
