@@ -23,10 +23,12 @@ from farebox.operators import adhoc as N
 from farebox.operators import analyses as A
 from farebox.operators import cleaning as C
 from farebox.operators import conform as U
+from farebox.operators import demand as D
 from farebox.operators import enrich as E
 from farebox.operators import quality as Q
 from farebox.operators import revenue as R
 from farebox.operators import scoping as S
+from farebox.operators import traffic as T
 from farebox.plans import build as B
 from farebox.plans import suites
 from farebox.session import fresh_folder
@@ -468,6 +470,55 @@ def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return R.match_refunds(_unified(spark, folder))
 
 
+# --- demand and traffic ---------------------------------------------------------------
+
+def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """December's metered pickups by zone, date and hour: actual ones, and those expected from the weeks before."""
+    sources = _sources(spark, folder)
+    return D.forecast_demand(B.clean_without_zones(sources), sources.zones)
+
+
+def zone_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's most unusual hour of the year."""
+    sources = _sources(spark, folder)
+    return D.zone_surges(B.clean_without_zones(sources), sources.zones)
+
+
+def incomplete_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which one feed delivered far fewer raw trips than usual while others did not."""
+    return D.incomplete_deliveries(_unified(spark, folder))
+
+
+def base_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest time that each for-hire base reported no trips, and how many it may hide."""
+    return D.base_silences(conform_fhv(spark, folder))
+
+
+def route_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and slow travel times between two zones, by hour, on weekdays and weekends."""
+    return T.route_travel_times(_clean_without_zones(spark, folder))
+
+
+def overcharged_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Metered trips that cost more than twice the usual fare of their route."""
+    return T.overcharged_trips(_clean_without_zones(spark, folder))
+
+
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips of each type running at the same moment of each day."""
+    return T.peak_trips_under_way(_clean_without_zones(spark, folder))
+
+
+def shareable_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cab rides of each route could have been saved by sharing within five minutes."""
+    return T.shareable_rides(_clean_without_zones(spark, folder))
+
+
+def next_pickup_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon after a dropoff the next cab passenger appears in the same zone, by hour."""
+    return T.next_pickup_gap(_clean_without_zones(spark, folder))
+
+
 # --- ad-hoc SQL --------------------------------------------------------------------
 
 def parse_replies(spark: SparkSession, folder: str) -> DataFrame:
