@@ -118,7 +118,7 @@ def rounded_ratio(part: str | Column, whole: str | Column, digits: int, times: i
     part, whole = col_of(part).cast("bigint"), F.nullif(col_of(whole).cast("bigint"), F.lit(0))
     doubled = F.abs(part) * F.lit(2 * times * scale) + F.abs(whole)
     steps = (doubled - doubled % (F.abs(whole) * 2)) / (F.abs(whole) * 2)
-    return F.signum(part) * F.signum(whole) * F.round(steps, 0) / F.lit(float(scale))
+    return F.signum(part) * F.signum(whole) * F.round(steps, 0) / F.lit(float(scale)) + F.lit(0.0)  # no -0.0
 
 
 def share_pct(count: str | Column, total: str | Column, digits: int = 2) -> Column:

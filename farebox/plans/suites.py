@@ -13,7 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farebox.operators import analyses as A
@@ -143,12 +143,14 @@ def refresh_month_partitions(
 
     stored = read_analytics(spark, path)
     in_month = F.col(PARTITION_COLUMN).between(F.lit(first), F.lit(last))
-    old_dates = stored.where(in_month).select(PARTITION_COLUMN).distinct()
-    new_dates = fresh.select(PARTITION_COLUMN).distinct()
-    # At most the days of one month.
-    stale = [r[0] for r in old_dates.join(new_dates, PARTITION_COLUMN, "left_anti").collect()]
-
-    replace_dates(fresh, path)
+    old_dates = [r[0] for r in stored.where(in_month).select(PARTITION_COLUMN).distinct().collect()]  # at most a month's days
+
+    # The write itself notes its dates, one bit for each day of the month.
+    written = Observation()
+    day_bit = F.expr(f"shiftleft(1L, day({PARTITION_COLUMN}))")
+    replace_dates(fresh.observe(written, F.bit_or(day_bit).alias("days")), path)
+    days = written.get.get("days") or 0
+    stale = [d for d in old_dates if not days >> d.day & 1]
     if stale:
         _empty_dates(spark, path, stale)
     return read_analytics(spark, path)

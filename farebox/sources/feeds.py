@@ -12,13 +12,16 @@ pruning and predicate pushdown.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import quote as quote_uri
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.columns import finite_to_long_sql, quote
@@ -72,18 +75,43 @@ def align_to_layout(df: DataFrame, target: T.StructType) -> DataFrame:
 
 
 
+def _read_layouts(batches: Iterable) -> Iterator:
+    """For Arrow batches of file names: each file with the column types that its footer declares."""
+    import pyarrow as pa
+    from pyarrow import fs, parquet
+
+    for batch in batches:
+        layouts = []
+        for name in batch.column(0).to_pylist():
+            system, path = fs.FileSystem.from_uri(quote_uri(name, safe="/:@"))
+            with system.open_input_file(path) as file:
+                layouts.append(str([(c.name.lower(), str(c.type)) for c in parquet.read_schema(file)]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(layouts, pa.string())], ["file", "layout"])
+
+
+def _layouts(spark: SparkSession, files: list[str]) -> list[list[str]]:
+    """``files`` grouped by the column types in their footers, which one job reads on the executors."""
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 256))
+    groups = listed.mapInArrow(_read_layouts, "file string, layout string").groupBy("layout").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return sorted(r["files"] for r in groups.collect())
+
+
 def _agreeing(spark: SparkSession, paths: list[str], files: list[str]) -> list[tuple[list[str], DataFrame]]:
-    """Split ``files``, those under ``paths``, into stretches that agree on all column types.
+    """Split ``files``, those under ``paths``, into groups that agree on all column types.
 
-    Spark merges the schemas of many files on the executors.  If that fails, each half of
-    the files is tried by itself.  Types change between months rather than from file
-    to file, so a long list takes few such reads.
+    Spark merges the schemas of many files on the executors.  If that fails, the files are grouped by their
+    footers.  Where only Spark can open the files, each half of them is tried by itself instead; types
+    change between months rather than from file to file, so that takes few reads.
     """
     try:
         return [(paths, spark.read.option("mergeSchema", "true").parquet(*paths))]
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error) or len(files) == 1:
             raise
+    try:
+        return [(some, spark.read.option("mergeSchema", "true").parquet(*some)) for some in _layouts(spark, files)]
+    except (PySparkException, Py4JJavaError):
+        pass
     half = len(files) // 2
     return [part for some in (files[:half], files[half:]) for part in _agreeing(spark, some, some)]
 
@@ -93,7 +121,7 @@ def _schema_groups(spark: SparkSession, paths: list[str]) -> dict[str, list[tupl
     groups: dict[str, list[tuple[list[str], DataFrame]]] = {}
     for p in paths:
         df = spark.read.parquet(p)
-        files = sorted(df.inputFiles())
+        files = sorted(map(unquote, df.inputFiles()))
         for members, scan in [([p], df)] if len(files) <= 1 else _agreeing(spark, [p], files):
             groups.setdefault(scan.schema.json(), []).append((members, scan))
     return groups

@@ -1,10 +1,9 @@
-"""DuckDB reference SQL: an independent statement of what each query returns.
+"""DuckDB reference SQL: an independent statement of what some queries return.
 
 Each ``<query>.sql`` file holds one statement over the raw tables, registered
-as views under their own names (``yellow_trips``, ``taxi_zones``, ...).  Two
-shared building blocks, ``unified_trips.sql`` and ``kept_trips.sql``, are
-prepended as common table expressions, so a query can read the unified bag
-or the analytical rows directly.  Tests run these statements in DuckDB and
+as views under their own names (``yellow_trips``, ``taxi_zones``, ...).
+``unified_trips.sql`` is prepended as a common table expression, so a query can read
+the unified bag directly.  Tests run these statements in DuckDB and
 compare them with the Spark jobs.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_BLOCKS = ("unified_trips", "kept_trips")
+_BLOCKS = ("unified_trips",)
 
 
 def _text(name: str) -> str:
@@ -25,7 +24,7 @@ def _strip_comments(sql: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The full DuckDB statement for query ``name``, with the shared blocks prepended."""
+    """The full DuckDB statement for query ``name``, with the shared block prepended."""
     body = _strip_comments(_text(name))
     ctes = ",\n".join(f"{b} AS (\n{_strip_comments(_text(b))}\n)" for b in _BLOCKS)
     if body[:4].upper() == "WITH":

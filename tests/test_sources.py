@@ -94,6 +94,28 @@ def test_many_files_that_drift_in_the_middle_take_one_scan_per_layout(spark, tmp
     assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
 
 
+@pytest.mark.parametrize("footers", [True, False])
+def test_types_that_alternate_take_one_scan_per_layout(spark, tmp_path, monkeypatch, footers):
+    """Made-up monthly files; without readable footers the files are halved until they agree."""
+    from pyspark.errors import PySparkException
+    from pyspark.sql import types as T
+
+    from farebox.sources import feeds
+
+    def unreadable(*_):
+        raise PySparkException("only Spark can open these files")
+
+    if not footers:
+        monkeypatch.setattr(feeds, "_layouts", unreadable)
+    for month in range(6):
+        one = spark.range(1).selectExpr(f"{month}L AS VendorID", f"CAST({month} AS {'double' if month % 2 else 'bigint'}) AS passenger_count")
+        one.coalesce(1).write.parquet(str(tmp_path / f"feed/a month {month}"))
+    target = T.StructType([T.StructField("VendorID", T.LongType()), T.StructField("passenger_count", T.LongType())])
+    df = read_drifted_files(spark, str(tmp_path / "feed/*"), target)
+    assert sorted(tuple(r) for r in df.collect()) == [(month, month) for month in range(6)]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
 def test_build_from_a_zone_csv_matches_the_parquet_lookup(spark, data_dir, tmp_path):
     import pyarrow.parquet as pq
 
