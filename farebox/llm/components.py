@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.tables import stored
+from farebox.llm.tables import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = large.where("a <> b").distinct()
         parent = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(parent, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        edges = stored(small.where("a <> b").distinct(), "links")
+        last, edges = edges, stored(small.where("a <> b").distinct(), "links")
+        discard(last)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

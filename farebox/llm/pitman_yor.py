@@ -13,6 +13,7 @@ frequent rows travel to every task; the others meet the texts in a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.tables import read_table, stored
+from farebox.llm.tables import discard, read_table, stored
 
 FREQUENT = 1_000_000  # words and pairs that are sent to every task: 24 MB
 CHUNK = 1_000_000  # tokens that are counted at once
@@ -126,8 +127,10 @@ def _totals(words: DataFrame, discount: float) -> Restaurants:
 def _with_words(pairs: DataFrame, words: DataFrame, house: Restaurants) -> DataFrame:
     """``pairs`` with ``parent``, the word's probability in the parent restaurant, and the context's ``tables``."""
     parent = (F.col("served") - house.parent_discount) / (STRENGTH + house.tables)
-    contexts = words.select(F.col("word").alias("previous"), "tables")
-    return pairs.join(words.select("word", parent.alias("parent")), "word").join(contexts, "previous")
+    dishes, contexts = words.select("word", parent.alias("parent")), words.select(F.col("word").alias("previous"), "tables")
+    if house.words <= FREQUENT:  # small enough for every task, so the pairs need no shuffle
+        dishes, contexts = F.broadcast(dishes), F.broadcast(contexts)
+    return pairs.join(dishes, "word").join(contexts, "previous")
 
 
 def _seated(pairs: DataFrame, discount: float, seed: int) -> DataFrame:
@@ -157,13 +160,14 @@ def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
     served = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").cast("double").alias("served"))
     contexts = pairs.groupBy(F.col("previous").alias("word")).agg(F.count("*").cast("double").alias("tables"))
     least = words = stored(served.join(contexts, "word"), "word-counts")
-    house = _totals(words, discount)
+    house, seated = _totals(words, discount), None
     for round_ in range(ROUNDS):  # each round seats the contexts' customers given the parent restaurant of the last one
-        seated = stored(_seated(_with_words(pairs.where("n > 1"), words, house), discount, seed + round_), "seated")
+        last, seated = seated, stored(_seated(_with_words(pairs.where("n > 1"), words, house), discount, seed + round_), "seated")
         as_dish = seated.groupBy("word").agg(F.sum(F.col("t") - 1).alias("more_served"))
         as_context = seated.groupBy(F.col("previous").alias("word")).agg(F.sum(F.col("t") - 1).alias("more_tables"))
         more = lambda c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))).alias(c)
-        words = stored(least.join(as_dish, "word", "left").join(as_context, "word", "left").select("word", "n", more("served"), more("tables")), "words")
+        old, words = words, stored(least.join(as_dish, "word", "left").join(as_context, "word", "left").select("word", "n", more("served"), more("tables")), "words")
+        discard(*[table for table in (last, old) if table is not None and table is not least])
         house = _totals(words, discount)
 
     single = pairs.where("n = 1").withColumn("t", F.lit(1.0))
@@ -173,13 +177,15 @@ def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
         for batch in batches:
             previous, word, n, t, parent, tables = (c.to_numpy() for c in batch.columns)
             gain = np.log10(1 + (n - discount * t) / ((STRENGTH + discount * tables) * parent))
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, (pair_ids(previous, word), n, gain))), ["key", "n", "gain"])
+            yield pa.RecordBatch.from_arrays([pa.array(pair_ids(previous, word)), pa.array(n), pa.array(gain.astype(np.float32))], ["key", "n", "gain"])
 
-    gains = all_pairs.select("previous", "word", "n", "t", "parent", "tables").mapInArrow(run, "key long, n long, gain double")
+    gains = all_pairs.select("previous", "word", "n", "t", "parent", "tables").mapInArrow(run, "key long, n long, gain float")
     parent = (F.col("served") - house.parent_discount) / (STRENGTH + house.tables)
     escape = (STRENGTH + discount * F.col("tables")) / (STRENGTH + F.col("n"))
     of_words = words.select(F.col("word").alias("key"), "n", parent.alias("parent"), escape.alias("escape"))
-    return stored(of_words.unionByName(gains, allowMissingColumns=True), "probabilities"), house
+    model = stored(of_words.unionByName(gains, allowMissingColumns=True), "probabilities")
+    discard(pairs, least, words, seated)
+    return model, house
 
 
 def _frequent(model: DataFrame) -> DataFrame:
@@ -207,7 +213,7 @@ def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
     below = house.customers + 0.5 * (house.words + 1)
     base = F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 0.5) / below)).otherwise(0.0)
     # A word that training has not seen passes every customer on, and a pair that it has not seen gains nothing.
-    value = F.when(is_word, F.log10(F.coalesce("parent", F.lit(house.unknown)) * F.coalesce("escape", F.lit(1.0)))).otherwise(F.coalesce("gain", F.lit(0.0)))
+    value = F.when(is_word, F.log10(F.coalesce("parent", F.lit(house.unknown)) * F.coalesce("escape", F.lit(1.0)))).otherwise(F.coalesce(F.col("gain").cast("double"), F.lit(0.0)))
     top = _frequent(model).select("key", base.alias("base"), value.alias("value")).toArrow()
     keys, bases, values = (top[c].to_numpy() for c in ("key", "base", "value"))
     order = np.argsort(keys)
@@ -234,22 +240,25 @@ def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "row long, doc_id long, tokens long, known long, base double, score double, rare array<long>"
-    partly = stored(rows.mapInArrow(run, schema), "partly-scored")
-
-    rare = partly.select("row", F.explode("rare").alias("key"))
-    rest = rare.join(model, "key", "left").groupBy("row").agg(
-        F.sum((is_word & F.col("n").isNotNull()).cast("long")).alias("more_known"),
-        F.sum(base).alias("more_base"),
-        F.sum(value).alias("more_score"),
-    )
-    return partly.drop("rare").join(rest, "row", "left").select(
-        "doc_id",
-        F.col("tokens").alias("n_tokens"),
-        (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+    partly = rows.mapInArrow(run, schema)
+
+    # A text's own sums travel with the first word or pair that is left to look up, so texts are read once.
+    sums = F.struct("doc_id", "tokens", "known", "base", "score")
+    rare = partly.select("row", sums.alias("sums"), F.posexplode_outer("rare").alias("place", "key"))
+    rare = rare.select("row", "key", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("sums")).alias("sums"))
+    table = model.select("key", F.lit(1).alias("seen"), base.alias("more_base"), value.alias("more_score"))
+    looked_up = rare.join(table, "key", "left")
+    # What a word that training has not seen counts for; such a pair counts for nothing.
+    new_base = F.when(is_word, math.log10(0.5 / below)).otherwise(0.0)
+    new_score = F.when(is_word, math.log10(house.unknown)).otherwise(0.0)
+    return looked_up.groupBy("row").agg(
+        F.max("sums.doc_id").alias("doc_id"),
+        F.max("sums.tokens").alias("n_tokens"),
+        (F.max("sums.known") + F.sum(F.when(is_word & (F.col("seen") == 1), 1).otherwise(0))).alias("n_known"),
         F.lit(house.customers).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
-    )
+        (F.max("sums.base") + F.sum(F.coalesce("more_base", new_base))).alias("base_score"),
+        (F.max("sums.score") + F.sum(F.coalesce("more_score", new_score))).alias("score"),
+    ).drop("row")
 
 
 def perplexity(scores: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ its copies, and the measures of a text are joined back to its documents.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +24,9 @@ from tokenizers import Tokenizer
 from farebox.llm.tables import read_table, stored
 
 PORTION = 1 << 20  # characters tokenized at a time, or one text
+# How a byte-level BPE cuts a text before merging bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANK = re.compile(r"\s{50000}")  # more than the fast encoder bears
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -34,7 +38,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns the tokens of a byte-level BPE (A, a tokenizers file) and a SentencePiece model (B)."""
+    """Aligns the tokens of a byte-level BPE (A, a tokenizers file whose ids follow its merges) and a SentencePiece model (B)."""
 
     def __init__(self, bpe: bytes, pieces: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
@@ -45,6 +49,8 @@ class Aligner:
         names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         special = set(self.a.get_added_tokens_decoder())
         self.a_bytes = [b"" if i in special else bytes(letters[c] for c in name) for i, name in enumerate(names)]
+        ranks = {name: i for i, name in enumerate(self.a_bytes) if name}
+        self.fast = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array([*map(len, table)]) for table in (self.a_bytes, self.b_bytes))
         written = [str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
@@ -55,11 +61,16 @@ class Aligner:
             return bytes([int(self.b.id_to_piece(i)[3:-1], 16)])
         return b"" if self.b.is_control(i) or self.b.is_unknown(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
 
+    def ids_of_a(self, text: str) -> list[int]:
+        """Ids of A; its own library is several times slower and takes only what the fast encoder cannot."""
+        if len(text) >= 50_000 and LONG_BLANK.search(text):
+            return self.a.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
     def tokens(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of A and B for each text; none where a vocabulary does not give back the text's bytes."""
-        spaced = [" " + t for t in texts]
-        for text, a, b in zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False), self.b.encode(texts, num_threads=1)):
-            a, data = a.ids, text.encode()
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a, data = self.ids_of_a(" " + text), f" {text}".encode()
             exact = data != b" " and data == b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b])
             yield (np.array(a), np.array(b)) if exact else (np.zeros(0, int), np.zeros(0, int))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -64,7 +65,13 @@ def test_alignment_of_odd_rows(docs, rows, no_docs, files, aligner):
 
 
 def test_special_strings_marks_and_copies(spark, files, aligner):
-    texts = ["<|endoftext|> and </s> <s> <unk>", "a▁b", "tab\tand\r\nlines  ", "naïve 🙂 ①ﬁ", "\x00 null", "<0x41> A", *["one text, many copies"] * 50]
+    texts = ["<|endoftext|> and </s> <s> <unk>", "a▁b", "tab\tand\r\nlines  ", "naïve 🙂 ①ﬁ", "\x00 null", "<0x41> A", " " * 200_000, *["one text, many copies"] * 50]
     got = token_alignment.align_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), *files).collect()
     assert [tuple(r)[1:] for r in sorted(got)] == expected(aligner, texts)
     assert sorted(got)[0].n_a > 10 and sorted(got)[1].n_a == 0  # a lower block in the text is not given back
+
+
+def test_fast_ids_equal_those_of_the_library(aligner):
+    rng = random.Random(6)
+    texts = [" " + "".join(rng.choice("ab thé'sll 12.!\n\t🙂中") for _ in range(rng.randrange(60))) for _ in range(3000)]
+    assert [aligner.ids_of_a(t) for t in texts] == [e.ids for e in aligner.a.encode_batch(texts, add_special_tokens=False)]
