@@ -59,6 +59,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
         .where(F.col("docs") == min_docs)
         .select("h1", "h2", "keeper")
     )
+    repeated = stored(repeated, "repeated-lines")  # of known size, so that Spark can broadcast it or split a busy line
     gone = lines.join(repeated, ["h1", "h2"]).where("doc_id < keeper").select("doc_id", "text_hash", "position").distinct()
 
     in_text = Window.partitionBy("doc_id", "text_hash")
@@ -79,7 +80,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
     """``docs`` with repeated lines removed from ``text``, plus ``n_lines`` and ``n_dropped``.
 
     Every row stays, in the worst case with an empty text; a NULL text counts as
-    one empty line.  Columns other than ``doc_id`` and ``text`` pass through, except
+    one empty line, and an empty table gives an empty result.  Columns other than ``doc_id`` and ``text`` pass through, except
     that earlier ``n_lines`` and ``n_dropped`` columns are replaced.
     """
     bitmaps = keep_bitmaps(docs, min_chars, min_docs).alias("b")

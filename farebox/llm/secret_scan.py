@@ -30,8 +30,9 @@ CLASSES = {
     "hex_entropy": ("0123456789abcdefABCDEF", r"[0-9a-fA-F]{20,}", 3.0),
     "base64_entropy": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", r"[A-Za-z0-9+/_-]{20,}", 3.75),
 }
-#: Strings that look random but are no secrets: placeholders, alphabets, digits in order.
-ALLOWED = r"(?i)example|placeholder|abcdefghij|0123456789|deadbeef"
+#: Strings that look random but are no secrets: placeholders, alphabets, digits in order, and the words of paths and slugs.
+WORD = r"(?-i:(?<![A-Za-z0-9])[A-Z]?[a-z]{2,20}[0-9]{0,2}(?![A-Za-z0-9]))"
+ALLOWED = rf"(?i)example|placeholder|abcdefghij|0123456789|deadbeef|{WORD}"
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -164,7 +165,7 @@ def find_secrets(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     ends are exclusive.  Spans come by start, then kind.  Those of patterns may overlap
     others.  The allow-list ``allowed`` only suppresses finds by entropy, in
     the part between separators (``+/_-``) that it matches.  An empty or
-    NULL text has no spans; repeated rows each get their row.
+    NULL text has no spans; repeated rows each get their row, and an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     spans = [_matches(text, kind, *rule) for kind, rule in PATTERNS.items()]

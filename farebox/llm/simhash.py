@@ -25,6 +25,7 @@ from farebox.llm.tables import read_table, stored
 
 BITS = 64
 SHARED_BLOCKS = 3
+FULL = 2048  # members from which a bucket is dealt again by more blocks
 SEED = 42
 
 
@@ -59,12 +60,12 @@ def simhashes(docs: DataFrame, words: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _block_masks(distance: int) -> list[int]:
-    """Masks of every choice of three blocks, as signed 64-bit integers."""
-    blocks = distance + SHARED_BLOCKS
+def _block_masks(distance: int, shared: int = SHARED_BLOCKS) -> list[int]:
+    """Masks of every choice of ``shared`` blocks out of ``distance`` more, as signed 64-bit integers."""
+    blocks = distance + shared
     edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
     single = [((1 << (hi - lo)) - 1) << lo for lo, hi in zip(edges, edges[1:])]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in map(sum, combinations(single, SHARED_BLOCKS))]
+    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in map(sum, combinations(single, shared))]
 
 
 def _spanning_links(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
@@ -87,6 +88,25 @@ def _spanning_links(members: np.ndarray, distance: int) -> list[tuple[int, int]]
     return links
 
 
+def _bucket_links(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
+    """:func:`_spanning_links` of a bucket of any size.
+
+    A full bucket may hold many fingerprints that are far apart.  It is dealt again by twice as many shared
+    blocks, which close pairs agree on as well, so its members are not all compared with each other.
+    """
+    if len(members) <= FULL:
+        return _spanning_links(members, distance)
+    links: set[tuple[int, int]] = set()
+    for mask in _block_masks(distance, 2 * SHARED_BLOCKS):
+        bits = members & np.int64(mask)
+        order = np.argsort(bits, kind="stable")
+        cuts = np.flatnonzero(np.diff(bits[order])) + 1
+        for first, last in zip(np.r_[0, cuts], np.r_[cuts, len(order)]):
+            if last - first > 1:
+                links.update(_spanning_links(members[order[first:last]], distance))
+    return list(links)
+
+
 def close_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     """Links ``a``, ``b`` that join all ``fingerprint`` values within ``distance`` bits of each other.
 
@@ -100,7 +120,7 @@ def close_links(prints: DataFrame, distance: int = 4) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links_of(parts: list[np.ndarray]) -> list[tuple[int, int]]:
-            return _spanning_links(np.concatenate(parts), distance)
+            return _bucket_links(np.concatenate(parts), distance)
 
         held: list[np.ndarray] = []
         held_key = None
@@ -116,7 +136,7 @@ def close_links(prints: DataFrame, distance: int = 4) -> DataFrame:
                 found += links_of([*held, value[: ends[0]]])
                 held = []
                 for at in np.flatnonzero(ends[1:-1] - starts[1:-1] > 1) + 1:
-                    found += _spanning_links(value[starts[at] : ends[at]], distance)
+                    found += _bucket_links(value[starts[at] : ends[at]], distance)
             held.append(value[starts[-1] :])
             held_key = (choice[-1], bits[-1])
             if found:
@@ -160,7 +180,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) ->
     groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words, distance)
     id_ = F.col("doc.doc_id").cast("long")
     members = stored(groups.withColumnRenamed("doc_id", "row").join(numbered.select("row", id_.alias("id")), "row"), "group-members")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"))
+    first = stored(members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first")), "first-members")
     gone = members.join(first, "component_id").where("row <> first").select("row")
     return numbered.join(gone, "row", "left_anti").select("doc.*")
 

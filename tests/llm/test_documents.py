@@ -8,6 +8,7 @@ import re
 import textwrap
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -75,6 +76,23 @@ def test_near_duplicate_groups(docs, rows):
     assert ids == {None} | set(component.values())
 
 
+def test_full_buckets_give_the_same_groups():
+    """Many fingerprints that share a bucket's bits but are far apart, with close pairs among them."""
+    rng = np.random.default_rng(3)
+    members = np.unique(rng.integers(0, 1 << 36, 6000, dtype=np.int64))
+    members = np.unique(np.r_[members, members[:200] ^ 0b1011, members[:50] ^ (1 << 30)])
+    assert len(members) > simhash.FULL
+
+    def groups(links: list[tuple[int, int]]) -> set[frozenset[int]]:
+        joined = {}
+        for a, b in links:
+            one = joined.get(a, {a}) | joined.get(b, {b})
+            joined.update(dict.fromkeys(one, one))
+        return set(map(frozenset, joined.values()))
+
+    assert groups(simhash._bucket_links(members, 4)) == groups(simhash._spanning_links(members, 4))
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     same, other, third = (sentence(random.Random(i), 50) for i in range(3))
     rows = [(1, same), (2, same), (2, other), (3, third), (3, third), (None, third), (None, ""), (None, "")]
@@ -165,6 +183,15 @@ def test_allowed_words_in_a_path_hide_no_key(spark):
     assert not any(key in s for s in hidden)
 
 
+def test_paths_of_words_are_no_secrets(spark):
+    """Ordinary paths, and the same with made-up random keys behind them."""
+    paths = ["/host/2024/the-quick-brown-fox-jumps/over-lazy-dogs", "/usr/local/share/python/site-packages/numpy/core", "My_Holiday_Pictures_from_Lisbon2"]
+    keys = ["qT7Zr0VbN3xKd9LwYf2HsC5uJm8PaE1g", "9f3A7c1E5b8D2f6A0c4E9b3D"]
+    assert entropy_finds(spark, paths) == [[]] * len(paths)
+    for path in paths[:2]:
+        assert all(key in "".join(found) for key, found in zip(keys, entropy_finds(spark, [f"{path}/{key}" for key in keys])))
+
+
 def test_entropy_windows_match_a_recount(spark):
     import math
 
