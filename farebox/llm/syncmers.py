@@ -11,14 +11,14 @@ of distance from each other.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+import base64
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.llm.tables import read_table
 
@@ -26,7 +26,7 @@ S = 4
 WINDOW = 8
 K = S + WINDOW - 1
 ANCHORS = 64  # kept of every text that has so many
-BELOW = np.uint64(1 << 61)  # all anchors with hashes up to this are kept: an eighth
+BELOW = np.uint32(1 << 29)  # all anchors with hashes up to this are kept: an eighth
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 
@@ -48,13 +48,12 @@ def _doubled(x: np.ndarray, times: int, join: np.ufunc) -> np.ndarray:
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions (code points) of the closed syncmers of a text, in text order.
 
-    In a text shorter than ``K``, every pair of neighbours is an anchor (a single
-    character is one by itself); an empty text has none.
+    Blanks of no character surround the text, so short texts have anchors as well; positions count them too.
+    An empty text has no anchors.
     """
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    if len(points) < K:
-        pairs = points[:-1].astype(np.uint64) << _SHIFT | points[1:] if len(points) > 1 else points.astype(np.uint64)
-        return _mixed(pairs), np.arange(len(pairs))
+    if not text:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    points = np.pad(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), K - 1)
     inner = _mixed(points.astype(np.uint64) + np.uint64(1))
     for step in range(2):  # 4 = 2 ** 2 characters
         inner = inner[: -(1 << step)] * (_MIX + np.uint64(2 * step)) + inner[1 << step :]
@@ -76,7 +75,7 @@ def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
     hashes, positions = hashes[order], positions[order]
     place = np.arange(len(hashes))
     time = place - np.maximum.accumulate(np.where(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)], place, 0))
-    hashes, first = np.unique(_mixed(hashes + time.astype(np.uint64) * _MIX), return_index=True)
+    hashes, first = np.unique((_mixed(hashes + time.astype(np.uint64) * _MIX) >> _SHIFT).astype(np.uint32), return_index=True)
     kept = _kept(hashes)
     return hashes[:kept], positions[first[:kept]]
 
@@ -111,77 +110,58 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def written(print_: tuple[np.ndarray, np.ndarray]) -> str:
-    """A fingerprint as text: its hashes in hexadecimal, each with its position."""
-    return " ".join(f"{h:016x}@{p}" for h, p in zip(*(x.tolist() for x in print_)))
+    """A fingerprint as text: its hashes and its positions in the order of the text, each part in base64.
 
+    Positions are steps of a byte; 255 stands for a step that goes on in the next byte.
+    """
+    order = np.argsort(print_[1], kind="stable")
+    steps = np.diff(print_[1][order], prepend=0)
+    times = steps // 255 + 1
+    data = np.full(times.sum(), 255, np.uint8)
+    data[np.cumsum(times) - 1] = steps % 255
+    return ".".join(base64.b64encode(x.tobytes()).decode().rstrip("=") for x in (print_[0][order].astype("<u4"), data))
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (as text) of every row; a NULL text counts as empty."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = [written(fingerprint(t.as_py() or "")) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.string())], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fingerprint string")
+def read(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprint that :func:`written` has turned into ``text``."""
+    hashes, steps = (base64.b64decode(part + "=" * (-len(part) % 4)) for part in text.split("."))
+    steps = np.frombuffer(steps, np.uint8).astype(np.int64)
+    hashes, positions = np.frombuffer(hashes, "<u4"), np.cumsum(steps)[steps < 255]
+    order = np.argsort(hashes)
+    return hashes[order], positions[order]
 
 
-def dealt_in_order(docs: DataFrame, partitions: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``extra``, in partitions where each document's successor comes right after it.
+def compare_texts(docs: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Fingerprints of the column ``text`` and of the text columns ``others``, and how like each of these is to ``text``.
 
-    Ids are cut into ranges, one for each partition.  The first document of a range also
-    goes to the end of the range before it (that of the first range to the last one), marked
-    by ``extra``, so every text moves once, apart from one a range.  Rows with equal ids lie
-    in order of their texts, rows without id before all others.
-    """
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), place.alias("place"))
-    share = [i / partitions for i in range(1, partitions)]
-    cuts = sorted({int(c) for c in rows.approxQuantile("place", share, 0.1 / partitions)}) if share else []
-    range_ = F.expr(f"size(filter(array({', '.join(f'{c}L' for c in cuts)}), c -> c <= place))") if cuts else F.lit(0)
-    firsts = [r["first"] for r in rows.groupBy(range_.alias("range")).agg(F.min("place").alias("first")).orderBy("range").collect()]
-    if not firsts:
-        return rows.select("doc_id", "text", F.lit(False).alias("extra"))
-    own = F.expr(f"size(filter(array({', '.join(f'{f}L' for f in firsts[1:])}), f -> f <= place))") if firsts[1:] else F.lit(0)
-    before = F.when(F.col("place").isin(firsts), F.array(F.struct(F.pmod(own - 1, F.lit(len(firsts))).alias("range"), F.lit(True).alias("extra"))))
-    goals = F.concat(F.array(F.struct(own.alias("range"), F.lit(False).alias("extra"))), F.coalesce(before, F.array().cast("array<struct<range:int,extra:boolean>>")))
-    dealt = rows.withColumn("goal", F.explode(goals)).select("doc_id", "text", "place", "goal.range", "goal.extra")
-    return dealt.repartitionById(len(firsts), F.col("range")).sortWithinPartitions("extra", "place", "text").select("doc_id", "text", "extra")
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every document and of an edited version, and how like they are.
-
-    The edited text has its last quarter (code points, rounded down) replaced by the
-    start of the next document in ascending order of ``doc_id``; the first follows the last.
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``, the likeness to the edited text and to the next document.
+    Adds ``fingerprint`` and, for each other column, ``<name>_fingerprint`` and ``near_<name>`` (0 to 1), in place of
+    the texts.  NULL counts as an empty text, which is like other empty texts only; every row stays, and remaining columns pass through.
     """
+    texts = ["text", *others]
+    kept = [c for c in docs.columns if c not in texts]
+    added = ["fingerprint", *[f"{c}_fingerprint" for c in others], *[f"near_{c}" for c in others]]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((i, t, e, fingerprint(t)) for b in batches for i, t, e in zip(*(c.to_pylist() for c in b.columns)))
-        found = []
-        for (doc_id, text, extra, own), (_, following, _, its) in pairwise(rows):
-            if extra:
-                break  # only documents of the next range follow
-            quarter = len(text) // 4
-            edited = text[: len(text) - quarter] + following[:quarter]
-            changed = fingerprint(edited)
-            digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-            found.append((doc_id, len(text), digest, written(own), written(changed), likeness(own, changed), likeness(own, its)))
-            if len(found) == 500:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found), types)), names)
-                found = []
-        if found:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found), types)), names)
-
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt_in_order(docs, partitions).mapInArrow(run, schema)
-
-
-def fingerprinted_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of the corpus compared with its edited version and with the next document."""
-    return compare_with_edits(read_table(spark, folder, "documents"))
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                rows = []
+                for row in zip(*batch.columns[len(kept) :]):
+                    own, *its = [fingerprint(t.as_py() or "") for t in row]
+                    rows.append((*map(written, [own, *its]), *[likeness(own, x) for x in its]))
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *map(pa.array, zip(*rows))], [*kept, *added])
+
+    schema = T.StructType([docs.schema[c] for c in kept])
+    for name in added:
+        schema = schema.add(name, T.DoubleType() if name.startswith("near_") else T.StringType())
+    return docs.select(*kept, *[F.col(c).cast("string") for c in texts]).mapInArrow(run, schema)
+
+
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (as text) of every row; a NULL text counts as empty, and an empty table gives an empty result."""
+    return compare_texts(docs.select(F.col("doc_id").cast("long"), "text"), [])
+
+
+def corpus_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document of a stored corpus."""
+    return fingerprints(read_table(spark, folder, "documents"))

@@ -281,23 +281,35 @@ def test_licence_families_and_versions():
     assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "CC0-1.0", "Unlicense"} < set(index.names)
 
 
-def test_edited_texts_stay_alike(docs, rows):
-    got = syncmers.compare_with_edits(docs.where("doc_id <> 28 OR doc_id IS NULL")).collect()  # 28 comes three times
-    order = sorted(((i is not None, i or 0, t or "") for i, t, *_ in rows if i != 28))
-    expected = Counter()
-    for (has, i, text), (_, _, following) in zip(order, order[1:] + order[:1]):
-        edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
-        expected[i if has else None, len(text), hashlib.sha256(edited.encode()).hexdigest()] += 1
-    assert Counter((r.doc_id, r.n_chars, r.edited_sha256) for r in got) == expected
-    assert all(0 <= x <= 1 for r in got for x in (r.near_edited, r.near_next))
-    long = [r.near_edited for r in got if r.n_chars > 200]
-    assert sum(long) / len(long) > 0.4
+def test_fingerprints_of_odd_rows(docs, rows):
+    """Each text compared with itself in capitals and with its first three quarters."""
+    texts = docs.select("doc_id", "text", F.upper("text").alias("loud"), F.expr("left(text, 3 * length(text) div 4)").alias("cut"))
+    got = syncmers.compare_texts(texts, ["loud", "cut"]).collect()
+    assert Counter(r.fingerprint for r in got) == Counter(syncmers.written(syncmers.fingerprint(t or "")) for _, t, *_ in rows)
+    assert all(0 <= r.near_loud <= 1 and 0 <= r.near_cut <= 1 for r in got)
+    assert all(r.near_cut > 0.4 for r in got if len(syncmers.read(r.fingerprint)[0]) > 40)
+
+
+def test_written_fingerprints_read_back_and_stay_small():
+    rng = random.Random(9)
+    words = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(5000))
+    for text in ("", "a", "short", words, "x" * 3000, words[:2000] + " " * 2000 + words[:2000]):
+        one = syncmers.fingerprint(text)
+        again = syncmers.read(syncmers.written(one))
+        assert all((x == y).all() for x, y in zip(one, again)) and len(one[0]) == len(again[0])
+    assert len(syncmers.written(syncmers.fingerprint(words))) < 0.3 * len(words)
+
+
+def test_short_texts_are_judged_like_longer_ones():
+    prints = [syncmers.fingerprint("abcdefghijklmnopq"[:n]) for n in range(1, 18)]
+    assert all(syncmers.likeness(a, b) > 0 for a, b in zip(prints[5:], prints[6:]))
 
 
 def test_syncmers_do_not_depend_on_their_surroundings():
     passage = "the passage that both of the texts have in common, long enough for anchors"
     a, b = syncmers.anchors("before " + passage + " after"), syncmers.anchors(passage)
-    assert set(b[0].tolist()) <= set(a[0].tolist())
+    inside = (b[1] >= syncmers.K - 1) & (b[1] < len(passage))  # without those at its ends
+    assert inside.any() and set(b[0][inside].tolist()) <= set(a[0].tolist())
     one = syncmers.fingerprint(passage)
     assert syncmers.written(one) == syncmers.written(syncmers.fingerprint(passage)) and syncmers.likeness(one, one) == 1.0
     assert syncmers.likeness(one, syncmers.fingerprint("")) == 0.0
@@ -319,7 +331,7 @@ def test_empty_table(no_docs):
     assert secret_scan.find_secrets(no_docs).count() == 0
     assert mixing.mix_sources(no_docs).count() == 0
     assert license_scan.scan_licenses(no_docs).count() == 0
-    assert syncmers.compare_with_edits(no_docs).count() == 0
+    assert syncmers.fingerprints(no_docs).count() == 0
 
 
 @pytest.mark.parametrize("operation", [secret_scan.find_secrets, syncmers.fingerprints])
