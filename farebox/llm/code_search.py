@@ -1,6 +1,7 @@
 """Exact nearest neighbours of binary codes by Hamming distance.
 
-Codes are cut into segments of 16 bits, each with an index of its own.  A search looks up the
+Codes are cut into segments of about as many bits as it takes to number all codes, so that a lookup meets few of
+them at any size.  Each segment has an index of its own.  A search looks up the
 query's segments, then all values one bit away, then two, and so on.  Once every
 segment has been searched up to radius r, no code within ``segments * (r + 1) - 1``
 bits can have been missed, so a query is done when its k-th neighbour is that close.
@@ -13,11 +14,16 @@ from pyspark.sql import functions as F
 
 from farebox.llm.tables import read_table, stored
 
-SEGMENT = 16
+NARROWEST, WIDEST = 8, 20  # bits of a segment
 
 
-def sign_codes(vectors: DataFrame, dimensions: int) -> DataFrame:
-    """``vec_id`` and ``code``: the signs of ``embedding`` in segments of 16 bits.
+def segment_width(codes: int) -> int:
+    """The bits of a segment for a table of so many codes."""
+    return min(max(codes.bit_length(), NARROWEST), WIDEST)
+
+
+def sign_codes(vectors: DataFrame, dimensions: int, width: int) -> DataFrame:
+    """``vec_id`` and ``code``: the signs of ``embedding`` in segments of ``width`` bits.
 
     A bit is set where the value is positive (NULL and NaN are not), and unset beyond the end of
     a shorter vector.  Rows without an id or without any values have no code and drop out.
@@ -25,11 +31,11 @@ def sign_codes(vectors: DataFrame, dimensions: int) -> DataFrame:
     value = F.col("embedding")
 
     def segment(start: int) -> Column:
-        bits = [F.when((F.get(value, F.lit(i)) > 0) & ~F.isnan(F.get(value, F.lit(i))), 1 << (i - start)).otherwise(0) for i in range(start, min(start + SEGMENT, dimensions))]
+        bits = [F.when((F.get(value, F.lit(i)) > 0) & ~F.isnan(F.get(value, F.lit(i))), 1 << (i - start)).otherwise(0) for i in range(start, min(start + width, dimensions))]
         return sum(bits[1:], bits[0])
 
     usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
-    return usable.select("vec_id", F.array(*[segment(i) for i in range(0, dimensions, SEGMENT)]).alias("code"))
+    return usable.select("vec_id", F.array(*[segment(i) for i in range(0, dimensions, width)]).alias("code"))
 
 
 def hamming(a: str, b: str) -> Column:
@@ -37,8 +43,9 @@ def hamming(a: str, b: str) -> Column:
     return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (n, d) -> n + d)")
 
 
-def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -> DataFrame:
-    """The ``k`` nearest rows of ``codes`` for each row of ``queries`` (both ``vec_id``, ``code``).
+def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int, width: int) -> DataFrame:
+    """The ``k`` nearest rows of ``codes`` for each row of ``queries`` (both ``vec_id``, ``code`` in
+    segments of ``width`` bits).
 
     Only the first ``segments`` segments are looked up.  Further ones can only add to a distance, so
     the search stays exact, and segments that few vectors fill do not bring all codes together.
@@ -47,6 +54,7 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -
     ``vec_id``, and a query is not its own neighbour.  Fewer than ``k`` rows come back
     only when there are no more.  Equal codes are searched once, and of equal codes only
     the first k + 1 ids can matter, so a very common vector costs no more than a rare one.
+    Without queries or codes the result is empty.
     """
     wanted = k + 1  # the query itself may be among them
     by_id = Window.partitionBy("code").orderBy("vec_id")
@@ -58,8 +66,8 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int, segments: int) -
     done = None
     nearest = None
     nearer = Window.partitionBy("query").orderBy("distance", "vec_id")
-    for radius in range(SEGMENT + 1):
-        flips = F.expr(f"filter(sequence(0, {(1 << SEGMENT) - 1}), f -> bit_count(f) = {radius})")  # a constant
+    for radius in range(width + 1):
+        flips = F.expr(f"filter(sequence(0, {(1 << width) - 1}), f -> bit_count(f) = {radius})")  # a constant
         probes = active.select("query", F.posexplode(F.slice("query", 1, segments)).alias("segment", "own"), flips.alias("flips"))
         probes = probes.select("query", "segment", F.explode(F.transform("flips", lambda f: F.col("own").bitwiseXOR(f))).alias("value"))
         # Merge joins throughout: the tables grow with the corpus, and a broadcast in every round would fill the driver.
@@ -87,6 +95,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     lengths = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("length")).count()
     longest, commonest = lengths.agg(F.max("length"), F.max_by("length", F.struct("count", "length"))).first()
-    dimensions, usual = longest or SEGMENT, commonest or SEGMENT
-    codes = stored(sign_codes(vectors, dimensions), "sign-codes")
-    return nearest_codes(codes.where("vec_id % 100 = 0"), codes, k=10, segments=-(-usual // SEGMENT))
+    width = segment_width(vectors.count())
+    dimensions, usual = longest or width, commonest or width
+    codes = stored(sign_codes(vectors, dimensions, width), "sign-codes")
+    # A last segment of few bits would meet too many codes.
+    return nearest_codes(codes.where("vec_id % 100 = 0"), codes, k=10, segments=max(1, usual // width), width=width)

@@ -85,7 +85,9 @@ def copies(rate: Column, *key: Column, seed: int = 0) -> Column:
     return F.aggregate(F.transform(F.sequence(F.lit(1), parts), draw), F.lit(0), lambda a, b: a + b)
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0, seed: int = 0, most: float | None = None
+) -> DataFrame:
     """``docs`` repeated and shuffled so that sources fill the mix by their ``weights``.
 
     ``weights`` has ``source`` and ``weight``; by default every source counts with
@@ -93,10 +95,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float
     ``copy`` (1, 2, ...; an earlier column of that name is replaced).  Copies of
     one document lie apart: rows are dealt to random partitions and lie in random
     order there.  The draw depends on ``doc_id`` and ``text``, so equal rows are
-    repeated equally often.  A NULL ``source`` is a source of its own.
+    repeated equally often.  A NULL ``source`` is a source of its own, a NULL text
+    has no size, and an empty table gives an empty result.
+
+    A tiny source beside a huge one is repeated very often to reach its weight; ``most`` bounds the mean number of
+    copies of a document, and such a source then stays below its weight.
     """
     sizes = stored(source_sizes(docs), "source-sizes")
     rates = stored(repetition_rates(sizes, tempered_weights(sizes) if weights is None else weights, epochs), "source-rates")
+    if most is not None:
+        rates = rates.withColumn("rate", F.least("rate", F.lit(float(most))))
     if rates.count() <= BROADCAST_ROWS:  # otherwise Spark joins by a shuffle and splits large sources
         rates = F.broadcast(rates)
     rated = docs.alias("d").join(rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")))

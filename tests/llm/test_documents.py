@@ -234,6 +234,12 @@ def test_sources_reach_their_weights(spark):
     assert len(set(first)) > 150  # copies of a document lie apart
 
 
+def test_repetition_can_be_bounded(spark):
+    texts = spark.createDataFrame([(i, "w" * 50_000 if i else "tiny", "large" if i else "small") for i in range(40)], "doc_id long, text string, source string")
+    copies = [mixing.mix_sources(texts, most=most).where("source = 'small'").count() for most in (None, 5.0)]
+    assert copies[0] > 300 and copies[1] < 30
+
+
 def test_mixing_odd_rows(docs):
     mixed = mixing.mix_sources(docs, epochs=3.0)
     assert mixed.columns == [*(c for c in docs.columns if c != "copy"), "copy"]

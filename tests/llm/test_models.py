@@ -115,23 +115,24 @@ def test_model_of_an_empty_corpus(no_docs, docs, rows):
     assert len(got) == len(rows) and all(r.n_known == 0 and math.isfinite(r.score) for r in got)
 
 
-def test_nearest_codes_equal_brute_force(spark):
+@pytest.mark.parametrize("width", [8, 13, 20])
+def test_nearest_codes_equal_brute_force(spark, width):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 40))
     vectors[50:110] = vectors[7]  # a very common vector
     odd = [(900, None), (901, [1.0]), (None, vectors[0].tolist()), (3, vectors[3].tolist())]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<double>")
-    codes = code_search.sign_codes(table, 40)
+    codes = code_search.sign_codes(table, 40, width)
     got = {}
-    for r in code_search.nearest_codes(codes.where("vec_id % 20 = 0"), codes, k=6, segments=3).collect():
+    for r in code_search.nearest_codes(codes.where("vec_id % 20 = 0"), codes, k=6, segments=40 // width, width=width).collect():
         got.setdefault(r.query_id, {})[r["rank"]] = (r.distance, r.vec_id)
     bits = vectors > 0
     for q in range(0, 300, 20):
         brute = sorted((int((bits[q] != bits[i]).sum()), i) for i in range(300) if i != q)[:6]
         assert [got[q][n] for n in range(1, 7)] == brute
     few = codes.where("vec_id < 3")
-    assert code_search.nearest_codes(few, few, k=6, segments=3).count() == 6
-    assert code_search.nearest_codes(few.limit(0), few.limit(0), k=6, segments=3).count() == 0
+    assert code_search.nearest_codes(few, few, k=6, segments=40 // width, width=width).count() == 6
+    assert code_search.nearest_codes(few.limit(0), few.limit(0), k=6, segments=40 // width, width=width).count() == 0
 
 
 def test_one_longer_vector_hides_no_others(spark, tmp_path):
