@@ -16,12 +16,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.tables import discard, read_table, stored
@@ -30,14 +31,46 @@ FREQUENT = 1_000_000  # words and pairs that are sent to every task: 24 MB
 CHUNK = 1_000_000  # tokens that are counted at once
 STRENGTH = 1.0
 ROUNDS, SAMPLES = 2, 6
+BLOCK = 1_000_000  # bytes of texts that are split into words at once
+LONG = 64  # bytes; longer words are hashed one by one
 END = 0  # the id of the token that ends every text, and of the context in which the next one starts
+BUCKET = 1_000_000  # words and pairs of the model that one task looks up at once
+MODEL = pa.schema({"key": pa.int64(), "n": pa.int64(), "value": pa.float32()})
+TEXT_SUMS = np.dtype([("doc_id", np.int64), ("has_id", bool), ("n_tokens", np.int64), ("sums", np.float64, 3)])
+
+_IN_WORD = np.ones(256, bool)
+_IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+
+
+def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all tokens of ``texts``, one text after the other, and where each text ends.
+
+    Tokens are the words of a text, A-Z in lower case, and its end.  Words have even 64-bit hashes as ids.
+    All words are hashed at once, eight bytes at a time; the few long ones have a library hash.
+    """
+    parts = [(text or "").encode().lower() for text in texts]
+    joined = b" ".join([b"", *parts, b" " * 8])
+    is_word = _IN_WORD[np.frombuffer(joined, np.uint8)]
+    edges = np.flatnonzero(is_word[1:] != is_word[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(joined) - 7, np.uint64, joined, strides=(1,))  # the eight bytes from each place on
+    ids = lengths.astype(np.uint64)
+    left = np.flatnonzero(lengths <= LONG)
+    for at in range(0, LONG, 8):
+        rest = lengths[left] - at
+        left, rest = left[rest > 0], rest[rest > 0]
+        unused = np.uint64(8) * (8 - np.minimum(rest, 8)).astype(np.uint64)
+        ids[left] = _mix(ids[left], eights[starts[left] + at] << unused)
+    for i in np.flatnonzero(lengths > LONG):
+        ids[i] = xxhash.xxh64_intdigest(joined[starts[i] : starts[i] + lengths[i]])
+    text_ends = np.cumsum([len(part) + 1 for part in parts])
+    words_before = np.searchsorted(starts, text_ends)
+    return np.insert(ids.view(np.int64) & ~1, words_before, END), words_before + np.arange(1, len(parts) + 1)
 
 
 def token_ids(text: str | None) -> np.ndarray:
-    """Ids of the words of a text, A-Z in lower case, and of its end: even 64-bit hashes."""
-    words = (text or "").encode().lower().split()
-    ids = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(0)), np.uint64, len(words)).view(np.int64)
-    return np.append(ids & ~1, END)
+    """Ids of the tokens of one text."""
+    return tokens_of([text])[0]
 
 
 def before(ids: np.ndarray) -> np.ndarray:
@@ -45,31 +78,49 @@ def before(ids: np.ndarray) -> np.ndarray:
     return np.r_[END, ids[:-1]]
 
 
+def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of each pair of 64-bit numbers."""
+    x = (a ^ np.uint64(0x5851F42D4C957F2D)) * np.uint64(0x9E3779B97F4A7C15)
+    x = ((x ^ (x >> np.uint64(32))) + b) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
 def pair_ids(previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Ids of pairs of neighbours: odd 64-bit hashes."""
-    x = (previous.view(np.uint64) ^ np.uint64(0x5851F42D4C957F2D)) * np.uint64(0x9E3779B97F4A7C15)
-    x = ((x ^ (x >> np.uint64(32))) + ids.view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))).view(np.int64) | 1
+    return _mix(previous.view(np.uint64), ids.view(np.uint64)).view(np.int64) | 1
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in blocks whose texts have about ``BLOCK`` bytes, or a single longer text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            done = sizes[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(sizes, done + BLOCK, "right")))
+            yield batch.slice(at, to - at)
+            at = to
 
 
 def _counted(docs: DataFrame) -> DataFrame:
     """Pairs of neighbours counted in stretches of ``CHUNK`` tokens: ``previous``, ``word`` and ``n``."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def count(parts: list[np.ndarray]) -> pa.RecordBatch:
-            ids, previous = np.concatenate(parts), np.concatenate(list(map(before, parts)))
-            _, first, n = np.unique(pair_ids(previous, ids), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays(list(map(pa.array, (previous[first], ids[first], n.astype(np.int64)))), ["previous", "word", "n"])
+    def count(parts: list[np.ndarray]) -> pa.RecordBatch:
+        ids = np.concatenate(parts)
+        previous = before(ids)
+        pairs = pair_ids(previous, ids)
+        order = np.argsort(pairs)
+        first = np.flatnonzero(np.diff(pairs[order], prepend=0))  # ids of pairs are odd, so never 0
+        columns = previous[order[first]], ids[order[first]], np.diff(first, append=len(ids))
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["previous", "word", "n"])
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        size = 0
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(token_ids(text.as_py()))
-                size += len(held[-1])
-                if size >= CHUNK:
-                    yield count(held)
-                    held, size = [], 0
+        for block in text_blocks(batches, 0):
+            held.append(tokens_of(block.column(0).to_pylist())[0])
+            if sum(map(len, held)) >= CHUNK:
+                yield count(held)
+                held = []
         if held:
             yield count(held)
 
@@ -124,13 +175,33 @@ def _totals(words: DataFrame, discount: float) -> Restaurants:
     return Restaurants(customers or 0, tables or 0.0, n, discount, _discount(*few))
 
 
+def _most_frequent(table: DataFrame, rows: int) -> tuple[Column, int]:
+    """A condition for the most frequent rows of ``table``, at most ``rows`` by a small histogram of ``n``; and its size."""
+    step = F.floor(F.log2("n") * 16).cast("int")
+    sizes = table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # at most 1,024 rows
+    total, least = 0, None
+    for r in sizes:
+        total += r["count"]
+        if total <= rows:
+            least = r["step"]
+    return F.lit(False) if least is None else step >= least, total
+
+
+def _looked_up(rows: DataFrame, values: DataFrame, key: str, frequent: Column) -> DataFrame:
+    """``rows`` with their row of ``values``: frequent ones travel to every task, so few rows are shuffled to meet theirs."""
+    met = rows.join(F.broadcast(values.where(frequent).drop("n").withColumn("met", F.lit(True))), key, "left")
+    others = met.where("met is null").select(rows.columns).join(values.where(~frequent).drop("n"), key)
+    return met.where("met").drop("met").unionByName(others)
+
+
 def _with_words(pairs: DataFrame, words: DataFrame, house: Restaurants) -> DataFrame:
     """``pairs`` with ``parent``, the word's probability in the parent restaurant, and the context's ``tables``."""
+    frequent, _ = _most_frequent(words, FREQUENT // 4)
     parent = (F.col("served") - house.parent_discount) / (STRENGTH + house.tables)
-    dishes, contexts = words.select("word", parent.alias("parent")), words.select(F.col("word").alias("previous"), "tables")
-    if house.words <= FREQUENT:  # small enough for every task, so the pairs need no shuffle
-        dishes, contexts = F.broadcast(dishes), F.broadcast(contexts)
-    return pairs.join(dishes, "word").join(contexts, "previous")
+    pairs = pairs.withColumnRenamed("n", "pair_n")
+    pairs = _looked_up(pairs, words.select("word", "n", parent.alias("parent")), "word", frequent)
+    pairs = _looked_up(pairs, words.select(F.col("word").alias("previous"), "n", "tables"), "previous", frequent)
+    return pairs.withColumnRenamed("pair_n", "n")
 
 
 def _seated(pairs: DataFrame, discount: float, seed: int) -> DataFrame:
@@ -188,17 +259,25 @@ def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
     return model, house
 
 
-def _frequent(model: DataFrame) -> DataFrame:
-    """At most ``FREQUENT`` words and pairs, the most frequent ones: all above a count that a small histogram gives."""
-    step = F.floor(F.log2("n") * 16).cast("int")
-    sizes = model.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # at most 1,024 rows
-    total, least = 0, None
-    for r in sizes:
-        total += r["count"]
-        if total > FREQUENT:
-            break
-        least = r["step"]
-    return model.where(F.lit(False) if least is None else step >= least)
+def _row(bucket: int, block: int, *data: bytes) -> pa.RecordBatch:
+    columns = [pa.array([bucket]), pa.array([block]), *(pa.array([d], pa.binary()) for d in data)]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys", "extra", "more"])
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, equal places of all numbers side by side, which compresses well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """The buckets that ascending ``keys`` fall into, with the stretch of each."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    for first, last in pairwise([*np.flatnonzero(np.diff(bucket, prepend=-1)), len(keys)]):
+        yield int(bucket[first]), slice(first, last)
 
 
 def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
@@ -208,57 +287,104 @@ def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
     ``train_tokens``, ``base_score`` (log10 probability under smoothed word frequencies) and ``score``
     (log10 probability under the model).  In both, all words that training has not seen share one
     outcome.  An empty or NULL text is scored by its end alone.
+
+    Words and pairs that are not among the most frequent are sent, sorted and packed per block of texts, to the
+    bucket of the model that has them.  Each bucket returns one sum per text and not one row per word.
     """
-    is_word = F.col("key").bitwiseAND(F.lit(1)) == 0
     below = house.customers + 0.5 * (house.words + 1)
-    base = F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 0.5) / below)).otherwise(0.0)
-    # A word that training has not seen passes every customer on, and a pair that it has not seen gains nothing.
-    value = F.when(is_word, F.log10(F.coalesce("parent", F.lit(house.unknown)) * F.coalesce("escape", F.lit(1.0)))).otherwise(F.coalesce(F.col("gain").cast("double"), F.lit(0.0)))
-    top = _frequent(model).select("key", base.alias("base"), value.alias("value")).toArrow()
-    keys, bases, values = (top[c].to_numpy() for c in ("key", "base", "value"))
+    is_word = F.col("key").bitwiseAND(F.lit(1)) == 0
+    value = F.when(is_word, F.log10(F.col("parent") * F.col("escape"))).otherwise(F.col("gain").cast("double"))
+    frequent, size = _most_frequent(model, FREQUENT)
+    buckets = size // BUCKET + 1
+    top = model.where(frequent).select("key", "n", value.alias("value")).toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    tables = docs.sparkSession.sparkContext.broadcast((keys[order], bases[order], values[order]))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, bases, values = tables.value
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                sums, rare = [], []
-                for text in batch.column(2):
-                    tokens = token_ids(text.as_py())
-                    wanted = np.r_[tokens, pair_ids(before(tokens), tokens)]
-                    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                    found = keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)
-                    place = place[found]
-                    sums.append((len(tokens), int(found[: len(tokens)].sum()), bases[place].sum(), values[place].sum()))
-                    rare.append(wanted[~found])
-                offsets = np.cumsum([0, *map(len, rare)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare)))
-                columns = [pa.array(c, t) for c, t in zip(zip(*sums), [pa.int64(), pa.int64(), pa.float64(), pa.float64()])]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns, lists], ["row", "doc_id", "tokens", "known", "base", "score", "rare"])
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "row long, doc_id long, tokens long, known long, base double, score double, rare array<long>"
-    partly = rows.mapInArrow(run, schema)
-
-    # A text's own sums travel with the first word or pair that is left to look up, so texts are read once.
-    sums = F.struct("doc_id", "tokens", "known", "base", "score")
-    rare = partly.select("row", sums.alias("sums"), F.posexplode_outer("rare").alias("place", "key"))
-    rare = rare.select("row", "key", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("sums")).alias("sums"))
-    table = model.select("key", F.lit(1).alias("seen"), base.alias("more_base"), value.alias("more_score"))
-    looked_up = rare.join(table, "key", "left")
-    # What a word that training has not seen counts for; such a pair counts for nothing.
-    new_base = F.when(is_word, math.log10(0.5 / below)).otherwise(0.0)
-    new_score = F.when(is_word, math.log10(house.unknown)).otherwise(0.0)
-    return looked_up.groupBy("row").agg(
-        F.max("sums.doc_id").alias("doc_id"),
-        F.max("sums.tokens").alias("n_tokens"),
-        (F.max("sums.known") + F.sum(F.when(is_word & (F.col("seen") == 1), 1).otherwise(0))).alias("n_known"),
-        F.lit(house.customers).cast("long").alias("train_tokens"),
-        (F.max("sums.base") + F.sum(F.coalesce("more_base", new_base))).alias("base_score"),
-        (F.max("sums.score") + F.sum(F.coalesce("more_score", new_score))).alias("score"),
-    ).drop("row")
+    broadcast = docs.sparkSession.sparkContext.broadcast((keys[order], *(top[c].to_numpy()[order] for c in ("n", "value"))))
+
+    def sums(texts: np.ndarray, n_texts: int, keys: np.ndarray, n: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Per text: known words, base score and score of ``keys``; a key that training has not seen has n = 0."""
+        word = keys & np.uint64(1) == 0
+        base = np.where(word, np.log10((n + 0.5) / below), 0)
+        return np.stack([np.bincount(texts, w, n_texts) for w in (word & (n > 0), base, value)], 1)
+
+    def find(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return place, keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+    def send_model(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, MODEL)
+        for at in range(0, len(table), BUCKET):
+            keys, n, value = (c.to_numpy() for c in table.slice(at, BUCKET).columns)
+            order = np.argsort(keys.view(np.uint64))
+            keys, n, value = keys.view(np.uint64)[order], n[order], value[order]
+            for bucket, part in _dealt(keys, buckets):
+                words = n[part][keys[part] & np.uint64(1) == 0]
+                yield _row(bucket, -1, _packed(keys[part]), words.tobytes(), value[part].tobytes())
+
+    def send_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, n, value = broadcast.value
+        for block in text_blocks(batches, 2):
+            ids, ends = tokens_of(block.column(2).to_pylist())
+            texts = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
+            wanted = np.r_[ids, pair_ids(before(ids), ids)].view(np.uint64)
+            order = np.argsort(wanted)
+            wanted, of_text = wanted[order], np.r_[texts, texts][order]
+            place, found = find(wanted, known)
+            place = place[found]
+            own = np.zeros(len(ends), TEXT_SUMS)
+            own["doc_id"], own["has_id"] = pc.fill_null(block.column(1), 0), pc.is_valid(block.column(1))
+            own["n_tokens"] = np.diff(ends, prepend=0)
+            own["sums"] = sums(of_text[found], len(ends), wanted[found], n[place], value[place])
+            number = block.column(0)[0].as_py()
+            yield _row(number % buckets, number, b"", b"", own.tobytes())
+            wanted, of_text = wanted[~found], of_text[~found]
+            for bucket, part in _dealt(wanted, buckets):
+                yield _row(bucket, number, _packed(wanted[part]), of_text[part].tobytes(), b"")
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Within a bucket the rows of the model come first, then those of the texts one by one."""
+        parts, current, table = [], None, None
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["bucket"] != current:
+                parts, current, table = [], row["bucket"], None
+            if row["block"] < 0:
+                parts.append(row)
+                continue
+            if not row["keys"]:
+                yield _row(0, row["block"], b"", b"", row["more"])
+                continue
+            if table is None:
+                keys = np.concatenate([np.empty(0, np.uint64), *(_unpacked(p["keys"]) for p in parts)])
+                n = np.zeros(len(keys))
+                n[keys & np.uint64(1) == 0] = np.frombuffer(b"".join(p["extra"] for p in parts), np.int64)
+                value = np.frombuffer(b"".join(p["more"] for p in parts), np.float32)
+                order = np.argsort(keys)
+                table, parts = (keys[order], n[order], value[order]), []
+            wanted, of_text = _unpacked(row["keys"]), np.frombuffer(row["extra"], np.int32)
+            place, found = find(wanted, table[0])
+            n = np.zeros(len(wanted))
+            # What a word that training has not seen counts for; such a pair counts for nothing.
+            value = np.where(wanted & np.uint64(1) == 0, math.log10(house.unknown), 0)
+            n[found], value[found] = table[1][place[found]], table[2][place[found]]
+            texts, of_text = np.unique(of_text, return_inverse=True)
+            yield _row(0, row["block"], texts.tobytes(), sums(of_text, len(texts), wanted, n, value).tobytes(), b"")
+
+    def add_up(block: pa.Table) -> pa.Table:
+        rows = block.to_pylist()
+        own = np.frombuffer(next(row["more"] for row in rows if row["more"]), TEXT_SUMS)
+        total = own["sums"].copy()
+        for row in rows:
+            total[np.frombuffer(row["keys"], np.int32)] += np.frombuffer(row["extra"]).reshape(-1, 3)
+        columns = pa.array(own["doc_id"], mask=~own["has_id"]), own["n_tokens"], total[:, 0].astype(np.int64), total[:, 1], total[:, 2]
+        return pa.table(list(map(pa.array, columns)), ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    schema = "bucket long, block long, keys binary, extra binary, more binary"
+    of_model = model.where(~frequent).select("key", "n", value.cast("float").alias("value")).mapInArrow(send_model, schema)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    dealt = of_model.union(texts.mapInArrow(send_texts, schema)).repartitionById(buckets, F.col("bucket").cast("int"))
+    found = dealt.sortWithinPartitions("bucket", "block").mapInArrow(meet, schema)
+    scores = found.groupBy("block").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(house.customers).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def perplexity(scores: DataFrame) -> DataFrame:
