@@ -8,7 +8,7 @@ averaged, which averages the predictive probabilities, as these are linear in th
 A text's log probability is a sum over its words and its pairs of neighbours: what a word
 has as a dish of the parent restaurant and as a context that passes customers on to it, and what a
 pair gains when training has seen it.  So one table of words and pairs scores all texts.  Only its most
-frequent rows travel to every task; the others meet the texts in a join.
+frequent rows travel to every task; the others wait in buckets, to which texts send what they have of them.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ BLOCK = 1_000_000  # bytes of texts that are split into words at once
 LONG = 64  # bytes; longer words are hashed one by one
 END = 0  # the id of the token that ends every text, and of the context in which the next one starts
 BUCKET = 1_000_000  # words and pairs of the model that one task looks up at once
-MODEL = pa.schema({"key": pa.int64(), "n": pa.int64(), "value": pa.float32()})
 TEXT_SUMS = np.dtype([("doc_id", np.int64), ("has_id", bool), ("n_tokens", np.int64), ("sums", np.float64, 3)])
 
 _IN_WORD = np.ones(256, bool)
@@ -311,15 +310,23 @@ def score(docs: DataFrame, model: DataFrame, house: Restaurants) -> DataFrame:
         place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         return place, keys[place] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
+    def pack_model(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n, value = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
+        order = np.argsort(keys.view(np.uint64))
+        keys, n, value = keys.view(np.uint64)[order], n[order], value[order]
+        for bucket, part in _dealt(keys, buckets):
+            words = n[part][keys[part] & np.uint64(1) == 0]
+            yield _row(bucket, -1, _packed(keys[part]), words.tobytes(), value[part].tobytes())
+
     def send_model(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, MODEL)
-        for at in range(0, len(table), BUCKET):
-            keys, n, value = (c.to_numpy() for c in table.slice(at, BUCKET).columns)
-            order = np.argsort(keys.view(np.uint64))
-            keys, n, value = keys.view(np.uint64)[order], n[order], value[order]
-            for bucket, part in _dealt(keys, buckets):
-                words = n[part][keys[part] & np.uint64(1) == 0]
-                yield _row(bucket, -1, _packed(keys[part]), words.tobytes(), value[part].tobytes())
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= BUCKET:
+                yield from pack_model(held)
+                held = []
+        if held:
+            yield from pack_model(held)
 
     def send_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, value = broadcast.value

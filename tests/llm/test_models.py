@@ -65,6 +65,18 @@ def test_classifier_without_labels_keeps_all(docs, no_docs, rows, spark):
     assert quality_model.keep_good_documents(no_docs, model).count() == 0
 
 
+def test_words_of_many_texts_are_those_that_splitting_gives():
+    texts = [None, "", " \n", "One two\x0bONE\x1ctwo\r\n", "É é e\u0301 \u00a0 🙂", "zero\x00 zero", "x" * 5000, " ".join("ab" * n for n in range(1, 40))]
+    ids, ends = pitman_yor.tokens_of(texts)
+    words = [[*(t or "").encode().lower().split(), None] for t in texts]
+    assert np.diff(ends, prepend=0).tolist() == [len(w) for w in words]
+    ids_of = {}
+    assert all(ids_of.setdefault(w, i) == i for w, i in zip(sum(words, []), ids.tolist()))
+    assert len(set(ids_of.values())) == len(ids_of)
+    assert ids_of[None] == pitman_yor.END
+    assert [i for t in texts for i in pitman_yor.token_ids(t)] == ids.tolist()
+
+
 def test_language_model_is_a_distribution_and_beats_word_frequencies(spark, docs, rows, no_docs):
     rng = random.Random(4)
     tongues = ["the sea and a boat on the wide water of the bay".split(), "der see und ein boot auf dem weiten wasser der bucht".split()]
