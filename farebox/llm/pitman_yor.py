@@ -231,8 +231,9 @@ def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
     contexts = pairs.groupBy(F.col("previous").alias("word")).agg(F.count("*").cast("double").alias("tables"))
     least = words = stored(served.join(contexts, "word"), "word-counts")
     house, seated = _totals(words, discount), None
+    repeated = stored(pairs.where("n > 1"), "repeated-pairs")  # only these can have more than one table
     for round_ in range(ROUNDS):  # each round seats the contexts' customers given the parent restaurant of the last one
-        last, seated = seated, stored(_seated(_with_words(pairs.where("n > 1"), words, house), discount, seed + round_), "seated")
+        last, seated = seated, stored(_seated(_with_words(repeated, words, house), discount, seed + round_), "seated")
         as_dish = seated.groupBy("word").agg(F.sum(F.col("t") - 1).alias("more_served"))
         as_context = seated.groupBy(F.col("previous").alias("word")).agg(F.sum(F.col("t") - 1).alias("more_tables"))
         more = lambda c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))).alias(c)
@@ -240,6 +241,7 @@ def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
         discard(*[table for table in (last, old) if table is not None and table is not least])
         house = _totals(words, discount)
 
+    discard(repeated)
     single = pairs.where("n = 1").withColumn("t", F.lit(1.0))
     all_pairs = _with_words(single.unionByName(seated), words, house)
 
