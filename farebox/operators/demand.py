@@ -104,6 +104,12 @@ def incomplete_deliveries(u: DataFrame, year: int = 2025) -> DataFrame:
     return rated.withColumn("is_suspect", F.coalesce(F.col("pct_of_usual") < 50, F.lit(False)) & others_fine)
 
 
+def _base_days(u: DataFrame, year: int) -> DataFrame:
+    """For-hire trips ``n`` of each dispatching base and date of ``year``."""
+    base = F.nullif(F.upper(trim_ws(F.col("dispatching_base_num"))), F.lit("")).alias("base")
+    return u.where((F.col("trip_type") == "fhv") & in_year(year)).groupBy(base, F.to_date("pickup_datetime").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def base_silences(u: DataFrame, year: int = 2025) -> DataFrame:
     """Per dispatching base with trips in ``year``: its longest run of dates without any, and the trips that it may hide.
 
@@ -111,9 +117,7 @@ def base_silences(u: DataFrame, year: int = 2025) -> DataFrame:
     ``missed_trips`` assumes the base's mean over its active dates.  Of equally long silences the earliest counts.
     """
     first, last = _year(year)
-    base = F.nullif(F.upper(trim_ws(F.col("dispatching_base_num"))), F.lit("")).alias("base")
-    dated = u.where((F.col("trip_type") == "fhv") & in_year(year)).groupBy(base, F.to_date("pickup_datetime").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    bases = dated.groupBy("base").agg(F.sum("n").alias("trips"), F.count(F.lit(1)).alias("active_days"), F.sort_array(F.collect_list("day")).alias("days"))
+    bases = _base_days(u, year).groupBy("base").agg(F.sum("n").alias("trips"), F.count(F.lit(1)).alias("active_days"), F.sort_array(F.collect_list("day")).alias("days"))
     # The dates around each silence: the base's own, and those just outside the year.
     starts = F.concat(F.array(F.lit(first - dt.timedelta(days=1))), "days")
     ends = F.concat("days", F.array(F.lit(last + dt.timedelta(days=1))))
@@ -125,3 +129,23 @@ def base_silences(u: DataFrame, year: int = 2025) -> DataFrame:
         F.when(days > 0, F.date_sub(F.lit(last), F.col("longest.left") - 1)).alias("silence_start"),
         (days * F.col("trips") / F.col("active_days")).alias("missed_trips"),
     )
+
+
+def active_bases(u: DataFrame, year: int = 2025, days: int = 28) -> DataFrame:
+    """Per date of ``year``: for-hire trips, and how many dispatching bases had any that day, in the last ``days`` days, and for the first time.
+
+    Base numbers are compared without case and padding; trips without one count as trips only.  What happened before
+    the year is not looked at, so its first days look back less far, and every base is new once.
+    """
+    first, last = _year(year)
+    dated = _base_days(u, year)
+    on_day = dated.groupBy("day").agg(F.sum("n").alias("trips"), F.count("base").alias("active_bases"))
+    named = dated.where(F.col("base").isNotNull())
+    until = F.least(F.date_add("day", days - 1), F.lit(last))
+    seen = named.select("base", F.explode(F.sequence(F.col("day"), until)).alias("day")).distinct()
+    recent = seen.groupBy("day").agg(F.count(F.lit(1)).alias("recent_bases"))
+    new = named.groupBy("base").agg(F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_bases"))
+    every = u.sparkSession.range(1).select(_dates(first, last).alias("day"))
+    joined = every.join(on_day, "day", "left").join(recent, "day", "left").join(new, "day", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("trips", "active_bases", "recent_bases", "new_bases")]
+    return joined.select(F.col("day").alias("pickup_date"), *counts)

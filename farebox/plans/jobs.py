@@ -28,6 +28,7 @@ from farebox.operators import enrich as E
 from farebox.operators import quality as Q
 from farebox.operators import revenue as R
 from farebox.operators import scoping as S
+from farebox.operators import summaries
 from farebox.operators import traffic as T
 from farebox.plans import build as B
 from farebox.plans import suites
@@ -494,6 +495,17 @@ def base_silences(spark: SparkSession, folder: str) -> DataFrame:
     return D.base_silences(conform_fhv(spark, folder))
 
 
+def active_bases(spark: SparkSession, folder: str) -> DataFrame:
+    """How many for-hire bases were at work on each date, in the four weeks up to it, and for the first time."""
+    return D.active_bases(conform_fhv(spark, folder))
+
+
+def profile_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical distance, duration and fare of metered trips per month, quarter and year, from stored daily counts."""
+    counts = summaries.store_daily_counts(_clean_without_zones(spark, folder), fresh_folder(spark, "daily_counts"))
+    return summaries.profile_periods(counts)
+
+
 def route_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and slow travel times between two zones, by hour, on weekdays and weekends."""
     return T.route_travel_times(_clean_without_zones(spark, folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import bag_diff
 from farebox.operators import demand as D
+from farebox.operators import summaries
 from farebox.operators import traffic as T
 from farebox.plans import jobs
 from farebox.plans.build import build_analytics, unified
@@ -165,6 +166,48 @@ def test_base_silences(world):
     assert not bag_diff(D.base_silences(raw).collect(), want)
 
 
+def test_active_bases(world):
+    _, raw, _, rows, _ = world
+    days, trips = defaultdict(set), Counter()
+    for r in rows:
+        if r.trip_type == "fhv" and r.pickup_datetime and r.pickup_datetime.year == 2025:
+            trips[r.pickup_datetime.date()] += 1
+            days[r.pickup_datetime.date()] |= {(r.dispatching_base_num or "").strip().upper()} - {""}
+    want, seen = [], set()
+    for day in (dt.date(2025, 1, 1) + i * DAY for i in range(365)):
+        recent = set().union(*(days[day - i * DAY] for i in range(28)))
+        want.append((day, trips[day], len(days[day]), len(recent), len(days[day] - seen)))
+        seen |= days[day]
+    assert not bag_diff(D.active_bases(raw).collect(), want)
+
+
+def profile(rows) -> tuple:
+    """Trips and the medians of distance, duration and fare."""
+    known = [[r[c] for r in rows if r[c] is not None] for c in ("trip_distance", "trip_duration_min", "fare_amount")]
+    return (len(rows), *[lowest(values, 50) if values else None for values in known])
+
+
+def test_profiles_from_daily_counts(spark, world, tmp_path):
+    _, _, clean, _, rows = world
+    counts = summaries.store_daily_counts(clean, str(tmp_path / "counts"))
+    periods, fortnight = defaultdict(list), defaultdict(list)
+    first, last = dt.date(2025, 2, 20), dt.date(2025, 3, 5)
+    for r in metered(rows):
+        for period in ("2025", f"2025-Q{(r.pickup_date.month + 2) // 3}", f"{r.pickup_date:%Y-%m}"):
+            periods[period, r.trip_type].append(r)
+        if first <= r.pickup_date <= last:
+            fortnight[r.trip_type].append(r)
+    assert not bag_diff(summaries.profile_periods(counts).collect(), [(*k, *profile(v)) for k, v in periods.items()])
+    assert not bag_diff(summaries.profile_dates(counts, first, last).collect(), [(k, *profile(v)) for k, v in fortnight.items()])
+
+    # March is delivered again with half as many trips; other months stay.
+    fewer = clean.where("pickup_month = 3 AND day(pickup_date) % 2 = 0")
+    counts = summaries.store_daily_counts(fewer, str(tmp_path / "counts"))
+    left = Counter(r.trip_type for r in metered(rows) if r.pickup_date.month != 3 or r.pickup_date.day % 2 == 0)
+    got = summaries.profile_dates(counts, dt.date(2025, 1, 1), dt.date(2025, 12, 31)).collect()
+    assert {r.trip_type: r.trips for r in got} == left
+
+
 def test_forecast_rests_on_earlier_trips_only(world):
     sources, _, clean, _, rows = world
     got = D.forecast_demand(clean, sources.zones).collect()
@@ -215,5 +258,7 @@ def test_no_trips(world):
     for report in (T.route_travel_times, T.overcharged_trips, T.peak_trips_under_way, T.shareable_rides, T.next_pickup_gap):
         assert report(none).collect() == []
     assert D.zone_surges(none, sources.zones).collect() == [] and D.base_silences(raw.limit(0)).collect() == []
+    assert summaries.profile_periods(summaries.daily_counts(none)).collect() == []
+    assert not any(r.trips or r.recent_bases for r in D.active_bases(raw.limit(0)).collect())
     assert all(r.predicted == r.trips == 0 for r in D.forecast_demand(none, sources.zones).collect())
     assert not any(r.is_suspect for r in D.incomplete_deliveries(raw.limit(0)).collect())
