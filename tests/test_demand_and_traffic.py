@@ -200,6 +200,9 @@ def test_profiles_from_daily_counts(spark, world, tmp_path):
     assert not bag_diff(summaries.profile_periods(counts).collect(), [(*k, *profile(v)) for k, v in periods.items()])
     assert not bag_diff(summaries.profile_dates(counts, first, last).collect(), [(k, *profile(v)) for k, v in fortnight.items()])
 
+    plan = summaries.profile_dates(counts, first, last)._jdf.queryExecution().executedPlan().toString()
+    assert "pickup_month" in plan.split("PartitionFilters: [")[1].split("]")[0]  # other months aren't read
+
     # March is delivered again with half as many trips; other months stay.
     fewer = clean.where("pickup_month = 3 AND day(pickup_date) % 2 = 0")
     counts = summaries.store_daily_counts(fewer, str(tmp_path / "counts"))
