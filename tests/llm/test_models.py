@@ -147,6 +147,23 @@ def test_nearest_codes_equal_brute_force(spark, width):
     assert code_search.nearest_codes(few.limit(0), few.limit(0), k=6, segments=40 // width, width=width).count() == 0
 
 
+def test_search_over_many_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(code_search, "BLOCK_CODES", 150)
+    monkeypatch.setattr(code_search, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(code_search, "LOOKUP_COST", 1)
+    vectors = np.random.default_rng(4).normal(size=(700, 64))
+    vectors[100:400] = np.where(np.arange(300)[:, None] % 64 == np.arange(64), -1, 1) * vectors[5]  # near copies
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    codes = code_search.sign_codes(table, 64, 10)
+    got = {}
+    for r in code_search.nearest_codes(codes.where("vec_id % 20 = 5"), codes, k=5, segments=6, width=10).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = (r.distance, r.vec_id)
+    bits = vectors > 0
+    for q in range(5, 700, 20):
+        brute = sorted((int((bits[q] != bits[i]).sum()), i) for i in range(700) if i != q)[:5]
+        assert [got[q][n] for n in range(1, 6)] == brute
+
+
 def test_one_longer_vector_hides_no_others(spark, tmp_path):
     rng = np.random.default_rng(9)
     vectors = [(i, rng.normal(size=64).tolist()) for i in range(250)]
