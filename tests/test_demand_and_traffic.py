@@ -120,6 +120,15 @@ def test_next_pickup_gap(world):
     assert not bag_diff(T.next_pickup_gap(clean).collect(), want)
 
 
+def test_next_pickup_is_found_in_one_pass_over_a_busy_day(spark):
+    rows = [(1, 5, None), (1, 3, 30), (1, 1, None), (1, 2, 20), (2, 1, None)]
+    events = spark.createDataFrame(rows, "zone int, moment int, pickup int")
+    found = events.select("zone", "moment", T._next(F.col("pickup"), ["zone"], "moment", 0).alias("now"), T._next(F.col("pickup"), ["zone"], "moment", -1).alias("after"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 20, 20), (1, 2, 20, 30), (1, 3, 30, None), (1, 5, None, None), (2, 1, None, None)}
+    # Spark reads the rest of the group again for every row of a frame that ends with the group.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+
+
 def test_zone_surges(world):
     sources, _, clean, _, rows = world
     hours = Counter((r.pu_location_id, r.pickup_date, r.pickup_hour) for r in rows if r.pu_location_id is not None)
