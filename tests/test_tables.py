@@ -7,7 +7,7 @@ import os
 from compare import bag_diff
 from farebox.plans.build import build_trip_analytics, clean_enriched, store_rejected_trips, unified
 from farebox.sources.feeds import TripSources
-from farebox.sources.tables import read_analytics
+from farebox.sources.tables import read_analytics, write_for_scans
 from farebox.schemas import ANALYTICAL_NAMES
 
 
@@ -59,3 +59,10 @@ def test_rejected_plus_kept_equals_unified_by_type(spark, data_dir, tmp_path):
         for r in df.groupBy("trip_type").count().collect():
             parts[r["trip_type"]] = parts.get(r["trip_type"], 0) + r["count"]
     assert parts == total
+
+
+def test_rows_for_many_scans_lie_in_few_files(spark, data_dir, tmp_path):
+    trips = clean_enriched(TripSources.from_folder(spark, str(data_dir / "sf0.001")))
+    again = write_for_scans(trips.coalesce(2), str(tmp_path / "plain"))
+    assert again.columns == ANALYTICAL_NAMES and not bag_diff(again.collect(), trips.select(*ANALYTICAL_NAMES).collect())
+    assert len(list((tmp_path / "plain").rglob("*.parquet"))) <= 2
