@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from farebox.operators import analyses as A
 from farebox.plans.build import build_trip_analytics, clean_enriched
 from farebox.sources.feeds import TripSources
@@ -13,6 +15,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def no_cached_trips(spark):
+    """Spark puts tables that other tests have cached into any plan that matches them, in place of the scans."""
+    spark.catalog.clearCache()
+
+
 def test_build_plan_pushes_filters_and_broadcasts_zones(spark, data_dir):
     sources = TripSources.from_folder(spark, str(data_dir / "sf0.001"))
     t = A.top_pickup_zones(clean_enriched(sources))
