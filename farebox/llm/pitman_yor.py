@@ -14,7 +14,7 @@ frequent rows travel to every task; the others wait in buckets, to which texts s
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -101,17 +101,36 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.R
             at = to
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """Pairs of neighbours counted in stretches of ``CHUNK`` tokens: ``previous``, ``word`` and ``n``."""
+def _batch(names: str, rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names.split())
+
+
+def _buckets(docs: DataFrame) -> int:
+    """How many buckets the pairs of ``docs`` fill, at about six bytes of text a token."""
+    return (docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0) // (6 * BUCKET) + 1
+
+
+def _counted(docs: DataFrame, buckets: int) -> DataFrame:
+    """All pairs of neighbours, counted: one row per bucket.
+
+    A row has its ``words``, ascending; its ``pairs``, each as the place of the first word times the number of words plus
+    the place of the second; how often each pair occurs (``n``) and at how many tables these customers sit (``t``).
+    ``once`` and ``twice`` say how many pairs occur so often.  Tasks count stretches of ``CHUNK`` tokens before they send them.
+    """
 
     def count(parts: list[np.ndarray]) -> pa.RecordBatch:
         ids = np.concatenate(parts)
         previous = before(ids)
-        pairs = pair_ids(previous, ids)
+        pairs = pair_ids(previous, ids).view(np.uint64)
         order = np.argsort(pairs)
-        first = np.flatnonzero(np.diff(pairs[order], prepend=0))  # ids of pairs are odd, so never 0
-        columns = previous[order[first]], ids[order[first]], np.diff(first, append=len(ids))
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["previous", "word", "n"])
+        pairs = pairs[order]
+        first = np.flatnonzero(np.diff(pairs, prepend=np.uint64(0)))  # ids of pairs are odd, so never 0
+        previous, word, n = previous.view(np.uint64)[order[first]], ids[order[first]], np.diff(first, append=len(ids))
+        rows = []
+        for bucket, part in _dealt(pairs[first], buckets):
+            by_previous = np.argsort(previous[part])
+            rows.append((bucket, _packed(previous[part][by_previous]), *(c[part][by_previous].tobytes() for c in (word, n))))
+        return _batch("bucket previous word n", rows)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -123,7 +142,21 @@ def _counted(docs: DataFrame) -> DataFrame:
         if held:
             yield count(held)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "previous long, word long, n long")
+    def merge(rows: pa.Table) -> pa.Table:
+        previous = np.concatenate([_unpacked(p) for p in rows["previous"].to_pylist()])
+        word, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("word", np.uint64), ("n", np.int64)))
+        words, place = np.unique(np.r_[previous, word], return_inverse=True)
+        pairs = place[: len(n)] * len(words) + place[len(n) :]
+        order = np.argsort(pairs)
+        first = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+        n = np.add.reduceat(n[order], first)
+        pairs = _packed(pairs[order[first]].astype(np.uint64))
+        row = rows["bucket"][0].as_py(), _packed(words), pairs, n.tobytes(), np.ones(len(n)).tobytes(), int(sum(n == 1)), int(sum(n == 2))
+        return pa.Table.from_batches([_batch("bucket words pairs n t once twice", [row])])
+
+    parts = docs.select(F.col("text").cast("string")).mapInArrow(run, "bucket long, previous binary, word binary, n binary")
+    schema = "bucket long, words binary, pairs binary, n binary, t binary, once long, twice long"
+    return parts.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(merge, schema)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -161,6 +194,10 @@ class Restaurants:
         """The probability in the parent restaurant of any word that training has not seen."""
         return (STRENGTH + self.parent_discount * self.words) / (STRENGTH + self.tables)
 
+    def new_table(self, served: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The weight of a new table in contexts with so many ``tables``, with a dish ``served`` at so many in all."""
+        return (STRENGTH + self.discount * tables) * (served - self.parent_discount) / (STRENGTH + self.tables)
+
 
 def _discount(once: float | None, twice: float | None) -> float:
     """The discount estimated from how many counts are one and how many are two."""
@@ -186,35 +223,93 @@ def _most_frequent(table: DataFrame, rows: int) -> tuple[Column, int]:
     return F.lit(False) if least is None else step >= least, total
 
 
-def _looked_up(rows: DataFrame, values: DataFrame, key: str, frequent: Column) -> DataFrame:
-    """``rows`` with their row of ``values``: frequent ones travel to every task, so few rows are shuffled to meet theirs."""
-    met = rows.join(F.broadcast(values.where(frequent).drop("n").withColumn("met", F.lit(True))), key, "left")
-    others = met.where("met is null").select(rows.columns).join(values.where(~frequent).drop("n"), key)
-    return met.where("met").drop("met").unionByName(others)
+def _served(pairs: DataFrame, buckets: int) -> DataFrame:
+    """What the words have in all buckets of ``pairs`` together.
 
+    Every bucket sends its sums to where a word's sums meet, and gets the totals of the same words back, in the same order:
+    rows with its ``bucket``, the ``part`` of its words and, as ``sums``, the tables that serve each word and those that each
+    has as a context.  Rows without a ``bucket`` have all ``words`` of a part, and as ``sums`` also their occurrences.
+    """
 
-def _with_words(pairs: DataFrame, words: DataFrame, house: Restaurants) -> DataFrame:
-    """``pairs`` with ``parent``, the word's probability in the parent restaurant, and the context's ``tables``."""
-    frequent, _ = _most_frequent(words, FREQUENT // 4)
-    parent = (F.col("served") - house.parent_discount) / (STRENGTH + house.tables)
-    pairs = pairs.withColumnRenamed("n", "pair_n")
-    pairs = _looked_up(pairs, words.select("word", "n", parent.alias("parent")), "word", frequent)
-    pairs = _looked_up(pairs, words.select(F.col("word").alias("previous"), "n", "tables"), "previous", frequent)
-    return pairs.withColumnRenamed("pair_n", "n")
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            words, context, dish, n, t = _opened(row)
+            sums = np.stack([np.bincount(by, weights, len(words)) for by, weights in ((dish, n), (dish, t), (context, t))])
+            rows = [(part, row["bucket"], _packed(words[at]), sums[:, at].tobytes()) for part, at in _dealt(words, buckets)]
+            yield _batch("part bucket words sums", rows)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        part, senders = rows["part"][0].as_py(), rows["bucket"].to_pylist()
+        sent = [_unpacked(w) for w in rows["words"].to_pylist()]
+        words, place = np.unique(np.concatenate(sent), return_inverse=True)
+        sums = np.concatenate([np.frombuffer(s).reshape(3, -1) for s in rows["sums"].to_pylist()], axis=1)
+        totals = np.stack([np.bincount(place, s) for s in sums])
+        places = np.split(place, np.cumsum(list(map(len, sent)))[:-1])
+        replies = [(part, sender, None, totals[1:, at].tobytes()) for sender, at in zip(senders, places)]
+        return pa.Table.from_batches([_batch("part bucket words sums", [(part, None, _packed(words), totals.tobytes()), *replies])])
+
+    schema = "part long, bucket long, words binary, sums binary"
+    sent = pairs.select("bucket", "words", "pairs", "n", "t").mapInArrow(send, schema)
+    return sent.repartition(buckets, "part").groupBy("part").applyInArrow(add_up, schema)
 
 
-def _seated(pairs: DataFrame, discount: float, seed: int) -> DataFrame:
-    """``previous``, ``word``, ``n`` and ``t``, the average number of tables over several seatings."""
+def _words(totals: DataFrame) -> DataFrame:
+    """One row per word: ``word``, its occurrences ``n``, the tables that it is ``served`` at and its ``tables`` as a context."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, parent, tables = (c.to_numpy() for c in batch.columns[2:])
-            random = np.random.default_rng([seed, int(batch.column(1)[0].as_py()) & (2**63 - 1)])
-            new_table = (STRENGTH + discount * tables) * parent
-            t = sum(seat(n, new_table, discount, random) for _ in range(SAMPLES)) / SAMPLES
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(t)], ["previous", "word", "n", "t"])
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            n, served, tables = np.frombuffer(row["sums"]).reshape(3, -1)
+            columns = _unpacked(row["words"]).view(np.int64), n.astype(np.int64), served, tables
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["word", "n", "served", "tables"])
+
+    return totals.where("bucket is null").select("words", "sums").mapInArrow(run, "word long, n long, served double, tables double")
+
 
-    return pairs.select("previous", "word", "n", "parent", "tables").mapInArrow(run, "previous long, word long, n long, t double")
+def _opened(row: dict) -> tuple[np.ndarray, ...]:
+    """The words of a bucket; the places of both words of each pair among them; and the ``n`` and ``t`` of each pair."""
+    words = _unpacked(row["words"])
+    context, dish = np.divmod(_unpacked(row["pairs"]).view(np.int64), len(words))
+    return words, context, dish, np.frombuffer(row["n"], np.int64), np.frombuffer(row["t"])
+
+
+def _with_totals(pairs: DataFrame, totals: DataFrame, buckets: int, run: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``run`` makes of each bucket of pairs, given the tables that serve its words and those that they have as contexts."""
+
+    def meet(pairs: pa.Table, totals: pa.Table) -> pa.Table:
+        sums = [np.frombuffer(s).reshape(2, -1) for s in totals.sort_by("part")["sums"].to_pylist()]
+        return pa.Table.from_batches([run(pairs.to_pylist()[0], *np.concatenate(sums, axis=1))])
+
+    replies = totals.where("bucket is not null").select("part", "bucket", "sums")
+    of_bucket = [table.repartition(buckets, "bucket").groupBy("bucket") for table in (pairs, replies)]
+    return of_bucket[0].cogroup(of_bucket[1]).applyInArrow(meet, schema)
+
+
+def _seated(pairs: DataFrame, totals: DataFrame, house: Restaurants, buckets: int, seed: int) -> DataFrame:
+    """``pairs`` with the average number of tables over several seatings."""
+
+    def run(row: dict, served: np.ndarray, tables: np.ndarray) -> pa.RecordBatch:
+        _, context, dish, n, t = _opened(row)
+        repeated = np.flatnonzero(n > 1)  # only these can have more than one table
+        random = np.random.default_rng([seed, row["bucket"]])
+        new_table = house.new_table(served[dish[repeated]], tables[context[repeated]])
+        t = t.copy()
+        t[repeated] = sum(seat(n[repeated], new_table, house.discount, random) for _ in range(SAMPLES)) / SAMPLES
+        return _batch("bucket words pairs n t", [(row["bucket"], row["words"], row["pairs"], row["n"], t.tobytes())])
+
+    pairs = pairs.select("bucket", "words", "pairs", "n", "t")
+    return _with_totals(pairs, totals, buckets, run, "bucket long, words binary, pairs binary, n binary, t binary")
+
+
+def _gains(pairs: DataFrame, totals: DataFrame, house: Restaurants, buckets: int) -> DataFrame:
+    """One row per pair: ``key``, ``n`` and ``gain``."""
+
+    def run(row: dict, served: np.ndarray, tables: np.ndarray) -> pa.RecordBatch:
+        words, context, dish, n, t = _opened(row)
+        gain = np.log10(1 + (n - house.discount * t) / house.new_table(served[dish], tables[context]))
+        columns = pair_ids(words[context], words[dish]), n, gain.astype(np.float32)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["key", "n", "gain"])
+
+    return _with_totals(pairs, totals, buckets, run, "key long, n long, gain float")
 
 
 def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
@@ -224,39 +319,24 @@ def fit(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, Restaurants]:
     probability in the parent restaurant, and ``escape``, the probability that the dish after them comes
     from there.  Pairs have ``gain``, the log10 of how much likelier they are than by these two alone.
     """
-    pairs = stored(_counted(docs).groupBy("previous", "word").agg(F.sum("n").alias("n")), "pair-counts")
-    discount = _discount(*pairs.agg(F.sum((F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long"))).first())
-    # Every token is a context as often as it is a dish, as the end of a text is the context of the next start.
-    served = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").cast("double").alias("served"))
-    contexts = pairs.groupBy(F.col("previous").alias("word")).agg(F.count("*").cast("double").alias("tables"))
-    least = words = stored(served.join(contexts, "word"), "word-counts")
-    house, seated = _totals(words, discount), None
-    repeated = stored(pairs.where("n > 1"), "repeated-pairs")  # only these can have more than one table
+    buckets = _buckets(docs)
+    pairs = stored(_counted(docs, buckets), "pair-counts")
+    discount = _discount(*pairs.agg(F.sum("once"), F.sum("twice")).first())
+    totals = stored(_served(pairs, buckets), "words")
+    house = _totals(_words(totals), discount)
     for round_ in range(ROUNDS):  # each round seats the contexts' customers given the parent restaurant of the last one
-        last, seated = seated, stored(_seated(_with_words(repeated, words, house), discount, seed + round_), "seated")
-        as_dish = seated.groupBy("word").agg(F.sum(F.col("t") - 1).alias("more_served"))
-        as_context = seated.groupBy(F.col("previous").alias("word")).agg(F.sum(F.col("t") - 1).alias("more_tables"))
-        more = lambda c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))).alias(c)
-        old, words = words, stored(least.join(as_dish, "word", "left").join(as_context, "word", "left").select("word", "n", more("served"), more("tables")), "words")
-        discard(*[table for table in (last, old) if table is not None and table is not least])
-        house = _totals(words, discount)
-
-    discard(repeated)
-    single = pairs.where("n = 1").withColumn("t", F.lit(1.0))
-    all_pairs = _with_words(single.unionByName(seated), words, house)
+        last = pairs, totals
+        pairs = stored(_seated(pairs, totals, house, buckets, seed + round_), "seated")
+        totals = stored(_served(pairs, buckets), "words")
+        discard(*last)
+        house = _totals(_words(totals), discount)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            previous, word, n, t, parent, tables = (c.to_numpy() for c in batch.columns)
-            gain = np.log10(1 + (n - discount * t) / ((STRENGTH + discount * tables) * parent))
-            yield pa.RecordBatch.from_arrays([pa.array(pair_ids(previous, word)), pa.array(n), pa.array(gain.astype(np.float32))], ["key", "n", "gain"])
-
-    gains = all_pairs.select("previous", "word", "n", "t", "parent", "tables").mapInArrow(run, "key long, n long, gain float")
     parent = (F.col("served") - house.parent_discount) / (STRENGTH + house.tables)
+    # Every token is a context as often as it is a dish, as the end of a text is the context of the next start.
     escape = (STRENGTH + discount * F.col("tables")) / (STRENGTH + F.col("n"))
-    of_words = words.select(F.col("word").alias("key"), "n", parent.alias("parent"), escape.alias("escape"))
-    model = stored(of_words.unionByName(gains, allowMissingColumns=True), "probabilities")
-    discard(pairs, least, words, seated)
+    of_words = _words(totals).select(F.col("word").alias("key"), "n", parent.alias("parent"), escape.alias("escape"))
+    model = stored(of_words.unionByName(_gains(pairs, totals, house, buckets), allowMissingColumns=True), "probabilities")
+    discard(pairs, totals)
     return model, house
 
 

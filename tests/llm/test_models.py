@@ -103,6 +103,34 @@ def test_language_model_is_a_distribution_and_beats_word_frequencies(spark, docs
     assert pitman_yor.score(no_docs, model, house).count() == 0
 
 
+def test_fitting_exchanges_packed_buckets_and_no_row_per_pair(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(100)) for _ in range(40)]
+    monkeypatch.setattr(pitman_yor, "BUCKET", 500)
+    monkeypatch.setattr(pitman_yor, "CHUNK", 300)
+    rows_of, store = {}, pitman_yor.stored
+
+    def counted(df, purpose):
+        table = store(df, purpose)
+        rows_of[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(pitman_yor, "stored", counted)
+    model, house = pitman_yor.fit(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    ids = [pitman_yor.token_ids(t) for t in texts]
+    words = Counter(i for text in ids for i in text.tolist())
+    pairs = Counter(i for text in ids for i in pitman_yor.pair_ids(pitman_yor.before(text), text).tolist())
+    table = {r.key: r for r in model.collect()}
+    assert {k: r.n for k, r in table.items()} == words | pairs
+    assert rows_of.pop("probabilities") == len(table) and 1 < max(rows_of.values()) < len(pairs) / 5
+
+    known = np.array(list(words))
+    for u in known[:20]:  # totals over all buckets make every context a distribution
+        gains = [table[k].gain if k in table else 0 for k in pitman_yor.pair_ids(np.full(len(known), u), known).tolist()]
+        total = sum(table[w].parent * 10**gain for w, gain in zip(words, gains)) + house.unknown
+        assert table[int(u)].escape * total == pytest.approx(1, abs=1e-5)
+
+
 def test_every_preceding_word_tells_what_follows(spark):
     # Forty words, each of which is always followed by the same one.
     rng = random.Random(6)
